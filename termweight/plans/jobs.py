@@ -8,16 +8,22 @@ stages write them to a fresh folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termweight.operators import audits as A
 from termweight.operators import counts as C
+from termweight.operators import profiles as P
 from termweight.operators import ranking as R
 from termweight.operators import scoring as S
 from termweight.operators import tokens as T
+from termweight.operators import topics as TP
+from termweight.operators import vectors as V
 from termweight.operators.corpus import document_sources
+from termweight.plans import resume as RS
 from termweight.plans.pipelines import tfidf_pipeline, wordcount_pipeline
 from termweight.session import work_dir
 from termweight.sources import stages as ST
@@ -281,3 +287,132 @@ def stage_read_doc_freqs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_read_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid saved score lines, typed."""
     return _stage_read(spark, tables_dir, "scores")
+
+
+# Profiles and audits ------------------------------------------------------
+
+
+def vocabulary_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row summary of the scored corpus."""
+    postings = _postings(spark, tables_dir)
+    n = _n_docs(spark, tables_dir)
+    freqs = C.doc_freq(postings)
+    scores = S.tfidf_join(postings, n, freqs)
+    return P.vocabulary_summary(n, _counts(spark, tables_dir), freqs, scores)
+
+
+def document_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per counted document: lines, raw and kept tokens, words, best score."""
+    corpus = _corpus(spark, tables_dir)
+    tokens = T.tokenize(T.normalize_text(corpus))
+    counts = _counts(spark, tables_dir)
+    return P.document_profiles(
+        A.readable_documents(_files(spark, tables_dir)), corpus, tokens, counts, _scores(spark, tables_dir)
+    )
+
+
+def doc_freq_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and postings per document-frequency value."""
+    return P.doc_freq_histogram(C.doc_freq(_postings(spark, tables_dir)))
+
+
+def hapax_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that occur exactly once in the corpus."""
+    return P.hapax_words(_counts(spark, tables_dir))
+
+
+def zero_idf_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words in more than half of the documents (integer idf of zero)."""
+    return P.zero_idf_words(C.doc_freq(_postings(spark, tables_dir)), _n_docs(spark, tables_dir))
+
+
+def stopword_list_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop-word entries that can never remove a token, and why."""
+    return A.stopword_list_audit(TB.read_stopword_table(spark, tables_dir))
+
+
+def duplicate_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines delivered more than once."""
+    return A.duplicate_line_report(_lines(spark, tables_dir))
+
+
+def late_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of file modification: lines and late lines."""
+    return A.late_line_report(_lines(spark, tables_dir))
+
+
+def corpus_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listed file: read or not, counted or not, lines delivered."""
+    return A.corpus_file_audit(_files(spark, tables_dir), _lines(spark, tables_dir))
+
+
+def saved_stage_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per saved stage of earlier runs: finished, files, lines, valid and
+    repeated lines. The malformed lines of every stage are written to a
+    quarantine folder (parquet: row_id, run_id, stage, line, reason)."""
+    saved = _saved(spark, tables_dir)
+    out = work_dir(spark, "quarantine")
+    for stage in ("conf", "counts", "postings", "doc_freqs", "scores"):
+        _, bad = ST.parse_saved_stage(saved, stage)
+        bad.withColumn("stage", F.lit(stage)).write.mode("overwrite").parquet(os.path.join(out, stage))
+    return A.saved_stage_validation(saved)
+
+
+# Restarts -----------------------------------------------------------------
+
+
+def resume_from_saved_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports of runs restarted from their saved counts."""
+    return RS.resume_from_counts(_saved(spark, tables_dir), work_dir(spark, "resume-counts")).rows
+
+
+def resume_from_saved_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of runs restarted from their saved postings."""
+    return RS.resume_from_postings(_saved(spark, tables_dir), work_dir(spark, "resume-postings")).rows
+
+
+def resume_from_saved_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports of runs restarted from their saved scores."""
+    return RS.resume_from_scores(_saved(spark, tables_dir), work_dir(spark, "resume-scores")).rows
+
+
+# Vectors, similarity and topics -------------------------------------------
+
+
+def score_vectors_l2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit-length score vectors of the documents."""
+    return V.score_vectors_l2(_scores(spark, tables_dir))
+
+
+def similar_document_pairs(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Document pairs whose score vectors have a cosine of at least
+    ``threshold``."""
+    return V.cosine_pairs(V.unit_weights(_scores(spark, tables_dir)), threshold)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Document pairs whose kept word sets have a Jaccard index of at least
+    ``threshold``."""
+    pairs = V.jaccard_pairs(_counts(spark, tables_dir), threshold)
+    return pairs.select("doc_a", "doc_b", F.col("jaccard").alias("jaccard_est"))
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Clusters of near copies: components of the Jaccard >= threshold graph."""
+    edges = V.jaccard_pairs(_counts(spark, tables_dir), threshold)
+    return V.connected_components(edges.select("doc_a", "doc_b"))
+
+
+def topic_keywords(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
+    """Each labelled topic's best words."""
+    labels = TP.document_labels(TB.read_table(spark, tables_dir, "doc_topics"))
+    return TP.topic_keywords(_counts(spark, tables_dir), labels, k)
+
+
+TRAIN_BEFORE = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+
+
+def topic_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic of every document with a kept token, learned from the labels
+    given before June 2026."""
+    return TP.topic_classifier(_counts(spark, tables_dir), TB.read_table(spark, tables_dir, "doc_topics"), TRAIN_BEFORE)
