@@ -19,13 +19,14 @@ from termweight.operators import counts as C
 from termweight.operators import profiles as P
 from termweight.operators import ranking as R
 from termweight.operators import scoring as S
+from termweight.operators import sketches as SK
 from termweight.operators import tokens as T
 from termweight.operators import topics as TP
 from termweight.operators import vectors as V
 from termweight.operators.corpus import document_sources
 from termweight.plans import resume as RS
 from termweight.plans.pipelines import tfidf_pipeline, wordcount_pipeline
-from termweight.session import work_dir
+from termweight.session import checkpoint_root, work_dir
 from termweight.sources import stages as ST
 from termweight.sources import tables as TB
 
@@ -61,12 +62,25 @@ def _postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.words_per_doc(_counts(spark, tables_dir))
 
 
+def _saved_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The postings, computed once and checkpointed to the shared folder, for
+    jobs that read them more than once: later steps scan the checkpoint
+    instead of tokenizing the corpus again."""
+    checkpoint_root(spark)
+    return _postings(spark, tables_dir).checkpoint(eager=True)
+
+
 def _n_docs(spark: SparkSession, tables_dir: str) -> int:
     return TB.count_documents(_files(spark, tables_dir))
 
 
-def _scores(spark: SparkSession, tables_dir: str, idf: str = "integer") -> DataFrame:
-    return S.tfidf_join(_postings(spark, tables_dir), _n_docs(spark, tables_dir), idf=idf)
+def _scores(spark: SparkSession, tables_dir: str, idf: str = "integer", postings: DataFrame | None = None) -> DataFrame:
+    source = postings if postings is not None else _saved_postings(spark, tables_dir)
+    return S.tfidf_join(source, _n_docs(spark, tables_dir), idf=idf)
+
+
+def _counts_of(postings: DataFrame) -> DataFrame:
+    return postings.select("word", "doc_id", "word_count")
 
 
 def _saved(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,13 +148,13 @@ def words_per_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def doc_freq(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents per kept word, also written as a headerless TSV folder."""
-    path = ST.write_stage(C.doc_freq(_postings(spark, tables_dir)), work_dir(spark, "doc_freqs"))
+    path = ST.write_stage(C.doc_freq(_counts(spark, tables_dir)), work_dir(spark, "doc_freqs"))
     return ST.read_stage(spark, path, "doc_freqs")
 
 
 def join_doc_freq(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings with their word's document frequency."""
-    postings = _postings(spark, tables_dir)
+    postings = _saved_postings(spark, tables_dir)
     return C.join_doc_freq(postings, C.doc_freq(postings))
 
 
@@ -166,12 +180,13 @@ def score_supplied_n(spark: SparkSession, tables_dir: str, n_docs: int | None =
     lines (the listing is not read)."""
     n = S.check_n_docs(n_docs if n_docs is not None else corpus_line_documents(spark, tables_dir))
     out = work_dir(spark, "supplied")
-    freqs_path = ST.write_stage(C.doc_freq(_postings(spark, tables_dir)), os.path.join(out, "doc_freqs"))
+    postings = _saved_postings(spark, tables_dir)
+    freqs_path = ST.write_stage(C.doc_freq(postings), os.path.join(out, "doc_freqs"))
     freqs = ST.read_stage(spark, freqs_path, "doc_freqs")
     largest = freqs.agg(F.max("doc_freq")).first()[0] or 0
     if n < largest:
         raise ValueError(f"supplied corpus size {n} is below the largest document frequency {largest}")
-    scores = S.tfidf_join(_postings(spark, tables_dir), n, freqs)
+    scores = S.tfidf_join(postings, n, freqs)
     path = ST.write_stage(scores, os.path.join(out, "scores"))
     return ST.read_stage(spark, path, "scores")
 
@@ -294,26 +309,30 @@ def stage_read_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vocabulary_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row summary of the scored corpus."""
-    postings = _postings(spark, tables_dir)
+    postings = _saved_postings(spark, tables_dir)
     n = _n_docs(spark, tables_dir)
     freqs = C.doc_freq(postings)
     scores = S.tfidf_join(postings, n, freqs)
-    return P.vocabulary_summary(n, _counts(spark, tables_dir), freqs, scores)
+    return P.vocabulary_summary(n, _counts_of(postings), freqs, scores)
 
 
 def document_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per counted document: lines, raw and kept tokens, words, best score."""
     corpus = _corpus(spark, tables_dir)
     tokens = T.tokenize(T.normalize_text(corpus))
-    counts = _counts(spark, tables_dir)
+    postings = _saved_postings(spark, tables_dir)
     return P.document_profiles(
-        A.readable_documents(_files(spark, tables_dir)), corpus, tokens, counts, _scores(spark, tables_dir)
+        A.readable_documents(_files(spark, tables_dir)),
+        corpus,
+        tokens,
+        _counts_of(postings),
+        _scores(spark, tables_dir, postings=postings),
     )
 
 
 def doc_freq_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words and postings per document-frequency value."""
-    return P.doc_freq_histogram(C.doc_freq(_postings(spark, tables_dir)))
+    return P.doc_freq_histogram(C.doc_freq(_counts(spark, tables_dir)))
 
 
 def hapax_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -323,7 +342,7 @@ def hapax_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zero_idf_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words in more than half of the documents (integer idf of zero)."""
-    return P.zero_idf_words(C.doc_freq(_postings(spark, tables_dir)), _n_docs(spark, tables_dir))
+    return P.zero_idf_words(C.doc_freq(_counts(spark, tables_dir)), _n_docs(spark, tables_dir))
 
 
 def stopword_list_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -393,20 +412,20 @@ def similar_document_pairs(spark: SparkSession, tables_dir: str, threshold: floa
 def near_duplicate_documents(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Document pairs whose kept word sets have a Jaccard index of at least
     ``threshold``."""
-    pairs = V.jaccard_pairs(_counts(spark, tables_dir), threshold)
+    pairs = V.jaccard_pairs(_counts_of(_saved_postings(spark, tables_dir)), threshold)
     return pairs.select("doc_a", "doc_b", F.col("jaccard").alias("jaccard_est"))
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Clusters of near copies: components of the Jaccard >= threshold graph."""
-    edges = V.jaccard_pairs(_counts(spark, tables_dir), threshold)
+    edges = V.jaccard_pairs(_counts_of(_saved_postings(spark, tables_dir)), threshold)
     return V.connected_components(edges.select("doc_a", "doc_b"))
 
 
 def topic_keywords(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
     """Each labelled topic's best words."""
     labels = TP.document_labels(TB.read_table(spark, tables_dir, "doc_topics"))
-    return TP.topic_keywords(_counts(spark, tables_dir), labels, k)
+    return TP.topic_keywords(_counts_of(_saved_postings(spark, tables_dir)), labels, k)
 
 
 TRAIN_BEFORE = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
@@ -415,4 +434,29 @@ TRAIN_BEFORE = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 def topic_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic of every document with a kept token, learned from the labels
     given before June 2026."""
-    return TP.topic_classifier(_counts(spark, tables_dir), TB.read_table(spark, tables_dir, "doc_topics"), TRAIN_BEFORE)
+    counts = _counts_of(_saved_postings(spark, tables_dir))
+    return TP.topic_classifier(counts, TB.read_table(spark, tables_dir, "doc_topics"), TRAIN_BEFORE)
+
+
+# Approximate statistics ---------------------------------------------------
+
+
+def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct kept words."""
+    return SK.approx_vocabulary_size(_kept(spark, tables_dir))
+
+
+def approx_doc_freq(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count-min estimates of document frequencies."""
+    return SK.approx_doc_freq(_counts(spark, tables_dir))
+
+
+def approx_heavy_terms(spark: SparkSession, tables_dir: str, share: float = 0.005) -> DataFrame:
+    """Words making up at least ``share`` of all kept tokens."""
+    checkpoint_root(spark)
+    return SK.approx_heavy_terms(_counts(spark, tables_dir).checkpoint(eager=True), share)
+
+
+def approx_doc_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of document length in kept tokens."""
+    return SK.approx_doc_length_quantiles(_postings(spark, tables_dir))

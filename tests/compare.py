@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 
-import pandas as pd
-
 
 def _norm(v):
     if v is None:
@@ -14,8 +14,12 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
-    if hasattr(v, "item"):
-        return v.item()
+    if isinstance(v, decimal.Decimal):
+        return int(v) if v == v.to_integral_value() else float(v)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     return v
 
 
@@ -31,9 +35,9 @@ def spark_rows(df):
 
 
 def duck_rows(con, sql):
-    frame: pd.DataFrame = con.execute(sql).fetchdf()
-    frame = frame.astype(object).where(frame.notna(), None)
-    return frame.to_dict("records"), list(frame.columns)
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return [dict(zip(cols, row)) for row in cur.fetchall()], cols
 
 
 def assert_same_rows(df, con, sql, tol: float = 0.0, columns=None):
