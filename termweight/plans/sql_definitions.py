@@ -18,38 +18,59 @@ corpus AS (
   FROM (SELECT DISTINCT line_id, input_dir, rel_path, line_no, text FROM corpus_lines WHERE {_READABLE})
 )"""
 
+# The same corpus keeping each line's file time and arrival time.
+TIMED_CORPUS_CTE = f"""
+corpus AS (
+  SELECT input_dir, rel_path AS doc_id, line_no,
+         CASE WHEN line_no = 0 AND starts_with(text, chr(65279)) THEN substr(text, 2) ELSE text END AS text,
+         file_modified_at, arrived_at
+  FROM (SELECT DISTINCT line_id, input_dir, rel_path, line_no, text, file_modified_at, arrived_at
+        FROM corpus_lines WHERE {_READABLE})
+)"""
+
 # Digits and , ; . : ! ? ( ) deleted, - ' " to spaces, lower-cased. DuckDB's
 # lower has no final-sigma rule and maps a dotted capital I to a plain i, so
 # a capital sigma that ends a word is mapped to the final form first and a
 # dotted capital I to i plus U+0307 COMBINING DOT ABOVE.
-NORMALIZED_CTE = CORPUS_CTE + r""",
+_NORMALIZED = r""",
 normalized AS (
-  SELECT input_dir, doc_id, line_no,
+  SELECT input_dir, doc_id, line_no{extra},
          lower(replace(regexp_replace(translate(text, '-''"0123456789,;.:!?()', '   '),
                                       '(\pL)Σ(\PL|$)', '\1ς\2', 'g'), 'İ', 'i' || chr(775))) AS norm_text
   FROM corpus
 )"""
 
-TOKENS_CTE = NORMALIZED_CTE + r""",
+_TOKENS = r""",
 split AS (
-  SELECT input_dir, doc_id, line_no,
+  SELECT input_dir, doc_id, line_no{extra},
          regexp_extract_all(norm_text, '[^\x00-\x20](?:[^ \t\n\r\f]*[^\x00-\x20])?') AS toks
   FROM normalized
 ),
 tokens AS (
-  SELECT input_dir, doc_id, line_no, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS word
+  SELECT input_dir, doc_id, line_no{extra}, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos,
+         unnest(toks) AS word
   FROM split
 )"""
 
-LONG_TOKENS_CTE = TOKENS_CTE + r""",
+_LONG_AND_KEPT = r""",
 long_tokens AS (
   SELECT * FROM tokens
   WHERE length(word) + length(regexp_replace(word, '[^\x{10000}-\x{10FFFF}]', '', 'g')) >= 4
-)"""
-
-KEPT_CTE = LONG_TOKENS_CTE + """,
+),
 kept AS (SELECT * FROM long_tokens WHERE word NOT IN (SELECT entry FROM stopword_lines))"""
 
+
+def _chain(corpus_cte: str, extra: str) -> str:
+    """The cleaning chain from a corpus CTE, threading ``extra`` columns."""
+    return corpus_cte + _NORMALIZED.replace("{extra}", extra) + _TOKENS.replace("{extra}", extra) + _LONG_AND_KEPT
+
+
+NORMALIZED_CTE = CORPUS_CTE + _NORMALIZED.replace("{extra}", "")
+TOKENS_CTE = NORMALIZED_CTE + _TOKENS.replace("{extra}", "")
+KEPT_CTE = _chain(CORPUS_CTE, "")
+LONG_TOKENS_CTE = KEPT_CTE
+TIMED_KEPT_CTE = _chain(TIMED_CORPUS_CTE, ", file_modified_at, arrived_at")
+
 POSTINGS_CTE = KEPT_CTE + """,
 counts AS (SELECT word, doc_id, count(*) AS word_count FROM kept GROUP BY word, doc_id),
 postings AS (
@@ -489,3 +510,33 @@ SELECT doc_a, doc_b, i / (sa.s + sb.s - i) AS jaccard_est
 FROM inter JOIN sizes sa ON sa.doc_id = doc_a JOIN sizes sb ON sb.doc_id = doc_b
 WHERE i / (sa.s + sb.s - i) >= 0.8"""
 )
+
+
+# Streaming results once the whole feed is consumed --------------------------------
+
+DAILY_TERM_COUNTS_SQL = (
+    "WITH "
+    + TIMED_KEPT_CTE
+    + """
+SELECT CAST(timezone('UTC', file_modified_at) AS DATE) AS day, word, count(*) AS tokens
+FROM kept
+WHERE epoch_us(arrived_at) < (epoch_us(date_trunc('day', timezone('UTC', file_modified_at))) + 2 * 86400000000)
+GROUP BY 1, 2"""
+)
+
+NEW_VOCABULARY_SQL = (
+    "WITH "
+    + TIMED_KEPT_CTE
+    + """,
+firsts AS (SELECT word, min(arrived_at) AS first_seen FROM kept GROUP BY word)
+SELECT f.word, f.first_seen, min(k.doc_id) AS first_doc
+FROM firsts f JOIN kept k ON k.word = f.word AND k.arrived_at = f.first_seen
+GROUP BY f.word, f.first_seen"""
+)
+
+FILE_ARRIVALS_SQL = """
+SELECT date_trunc('hour', arrived_at) AS hour, count(*) AS deliveries, count(DISTINCT line_id) AS distinct_lines,
+       count(DISTINCT (input_dir, rel_path)) AS files,
+       count(DISTINCT line_id) FILTER (WHERE epoch_us(arrived_at) - epoch_us(file_modified_at) > 86400000000)
+         AS late_lines
+FROM corpus_lines GROUP BY 1"""

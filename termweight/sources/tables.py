@@ -27,22 +27,24 @@ def is_corpus_file(rel_path: Column) -> Column:
     return ~rel_path.contains("/") & ~rel_path.startswith("_") & ~rel_path.startswith(".")
 
 
-def corpus_scan(lines: DataFrame) -> DataFrame:
+def corpus_scan(lines: DataFrame, extra_cols: tuple[str, ...] = (), dedupe: bool = True) -> DataFrame:
     """The corpus: one row per delivered line of a readable file.
 
     Repeated deliveries of a line (same ``line_id``) are one line. The
     document id is the file's name as stored, so a name present in both input
     folders is one document whose lines stay separate rows. One byte order
-    mark at the start of a file's first line is removed.
+    mark at the start of a file's first line is removed. Works on batch and
+    streaming DataFrames alike; on a stream the de-duplication keeps every
+    seen line_id in state unless the stream has a watermark in ``extra_cols``.
 
-    Columns: input_dir, doc_id, line_no, text.
+    Columns: input_dir, doc_id, line_no, text, then ``extra_cols``.
     """
     kept = lines.where(is_corpus_file(F.col("rel_path"))).select(
-        "line_id", "input_dir", "rel_path", "line_no", "text"
+        "line_id", "input_dir", "rel_path", "line_no", "text", *extra_cols
     )
     # Copies are identical rows, so one per line_id is the line. The partial
     # aggregate drops copies that share a map partition before the shuffle.
-    unique = kept.dropDuplicates(["line_id"])
+    unique = kept.dropDuplicates(["line_id", *extra_cols]) if dedupe else kept
     text = F.col("text")
     strip_bom = (F.col("line_no") == 0) & text.startswith(BOM)
     return unique.select(
@@ -50,6 +52,7 @@ def corpus_scan(lines: DataFrame) -> DataFrame:
         F.col("rel_path").alias("doc_id"),
         "line_no",
         F.when(strip_bom, F.substring(text, 2, 1 << 30)).otherwise(text).alias("text"),
+        *extra_cols,
     )
 
 
