@@ -34,17 +34,27 @@ def filter_short_tokens(tokens: DataFrame, min_length: int = 4) -> DataFrame:
     return tokens.where(at_least_utf16(F.col("word"), min_length))
 
 
-def remove_stopwords(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """Drop tokens equal, as exact strings, to an entry of the stop list."""
-    stop = stopwords.select(F.col("word")).distinct()
-    return tokens.join(broadcast_if_small(stop), on="word", how="left_anti").select(*tokens.columns)
+def stop_list_side(stopwords: DataFrame) -> DataFrame:
+    """The stop list as the build side of the anti-join: distinct words,
+    broadcast when its size is checked to be small."""
+    return broadcast_if_small(stopwords.select(F.col("word")).distinct())
 
 
-def kept_tokens(corpus: DataFrame, stopwords: DataFrame, min_length: int = 4, text_col: str = "text") -> DataFrame:
+def remove_stopwords(tokens: DataFrame, stopwords: DataFrame, prepared: bool = False) -> DataFrame:
+    """Drop tokens equal, as exact strings, to an entry of the stop list.
+    ``prepared=True`` takes a list already passed through ``stop_list_side``
+    (for jobs that reuse one list across many batches)."""
+    stop = stopwords if prepared else stop_list_side(stopwords)
+    return tokens.join(stop, on="word", how="left_anti").select(*tokens.columns)
+
+
+def kept_tokens(
+    corpus: DataFrame, stopwords: DataFrame, min_length: int = 4, text_col: str = "text", prepared: bool = False
+) -> DataFrame:
     """The whole cleaning chain: normalize, tokenize, length filter, stop words."""
     return (
         corpus.transform(lambda df: normalize_text(df, text_col))
         .transform(tokenize)
         .transform(lambda df: filter_short_tokens(df, min_length))
-        .transform(lambda df: remove_stopwords(df, stopwords))
+        .transform(lambda df: remove_stopwords(df, stopwords, prepared))
     )

@@ -25,6 +25,7 @@ from termweight.operators import topics as TP
 from termweight.operators import vectors as V
 from termweight.operators.corpus import document_sources
 from termweight.plans import resume as RS
+from termweight.plans import upsert as UP
 from termweight.plans.pipelines import tfidf_pipeline, wordcount_pipeline
 from termweight.session import checkpoint_root, work_dir
 from termweight.sources import stages as ST
@@ -460,3 +461,14 @@ def approx_heavy_terms(spark: SparkSession, tables_dir: str, share: float = 0.00
 def approx_doc_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quantiles of document length in kept tokens."""
     return SK.approx_doc_length_quantiles(_postings(spark, tables_dir))
+
+
+# Incremental postings -----------------------------------------------------
+
+
+def upsert_postings_by_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings kept current by daily merges, built from scratch in a fresh
+    table folder over every arrival day of the lines."""
+    return UP.upsert_postings_by_document(
+        _lines(spark, tables_dir), _stopwords(spark, tables_dir), work_dir(spark, "postings-table")
+    )
