@@ -43,6 +43,7 @@ def tfidf_pipeline(
     *,
     n_docs: int | None = None,
     files: DataFrame | None = None,
+    supplied: bool | None = None,
     idf: str = "integer",
     cap: int = 20,
     strategy: str = "join",
@@ -54,12 +55,15 @@ def tfidf_pipeline(
     ``files``; otherwise the supplied size is used, the document frequencies
     are stored as their own stage and joined to the postings, and a size below
     the largest frequency is rejected. ``strategy`` picks how a counted-size
-    run gets its frequencies: "join" (skew-safe) or "window".
+    run gets its frequencies: "join" (skew-safe) or "window". A size that was
+    counted elsewhere (for example from a folder listing) is passed with
+    ``supplied=False`` so that it does not select the stored-frequency path.
     Stages: counts, postings, [doc_freqs,] scores, report under ``out_dir``.
     """
     spark = corpus.sparkSession
-    supplied = n_docs is not None
-    if supplied:
+    if supplied is None:
+        supplied = n_docs is not None
+    if n_docs is not None:
         n = check_n_docs(n_docs)
     else:
         if files is None:
@@ -102,3 +106,28 @@ def wordcount_pipeline(
     counts = word_count(kept_tokens(corpus_union(first, second), stopwords, min_length))
     write_stage(counts, out_path)
     return read_stage(first.sparkSession, out_path, "counts")
+
+
+def tfidf_pipeline_from_dirs(
+    spark,
+    input_dirs: list[str],
+    stopword_path: str,
+    out_dir: str,
+    *,
+    n_docs: int | None = None,
+    **options,
+) -> PipelineResult:
+    """The scoring pipeline over folders of text files. Without ``n_docs``
+    the corpus size is the number of readable files, empty ones included."""
+    from termweight.sources.files import count_documents_dir, read_corpus_dir, read_stopword_file
+
+    stopwords = read_stopword_file(spark, stopword_path)
+    corpus = None
+    for path in input_dirs:
+        part = read_corpus_dir(spark, path)
+        corpus = part if corpus is None else corpus_union(corpus, part)
+    if n_docs is None:
+        return tfidf_pipeline(
+            corpus, stopwords, out_dir, n_docs=count_documents_dir(spark, *input_dirs), supplied=False, **options
+        )
+    return tfidf_pipeline(corpus, stopwords, out_dir, n_docs=n_docs, **options)
