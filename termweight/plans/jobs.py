@@ -419,8 +419,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str, threshold: fl
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Clusters of near copies: components of the Jaccard >= threshold graph."""
-    edges = V.jaccard_pairs(_counts_of(_saved_postings(spark, tables_dir)), threshold)
-    return V.connected_components(edges.select("doc_a", "doc_b"))
+    return V.near_copy_components(_counts_of(_saved_postings(spark, tables_dir)), threshold)
 
 
 def topic_keywords(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
