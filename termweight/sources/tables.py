@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +43,12 @@ def corpus_scan(lines: DataFrame, extra_cols: tuple[str, ...] = (), dedupe: bool
     kept = lines.where(is_corpus_file(F.col("rel_path"))).select(
         "line_id", "input_dir", "rel_path", "line_no", "text", *extra_cols
     )
-    # Copies are identical rows, so one per line_id is the line. The partial
-    # aggregate drops copies that share a map partition before the shuffle.
-    unique = kept.dropDuplicates(["line_id", *extra_cols]) if dedupe else kept
+    if not dedupe:
+        unique = kept
+    elif kept.isStreaming:
+        unique = kept.dropDuplicates(["line_id", *extra_cols])
+    else:
+        unique = drop_repeated_lines(kept)
     text = F.col("text")
     strip_bom = (F.col("line_no") == 0) & text.startswith(BOM)
     return unique.select(
@@ -56,6 +60,50 @@ def corpus_scan(lines: DataFrame, extra_cols: tuple[str, ...] = (), dedupe: bool
     )
 
 
+# Largest number of repeated line ids whose keeper table is broadcast.
+MAX_REPEATED_BROADCAST = 2_000_000
+
+
+def drop_repeated_lines(lines: DataFrame, max_repeated: int = MAX_REPEATED_BROADCAST) -> DataFrame:
+    """One row per line_id of a batch of lines whose copies are identical.
+
+    For lines read straight from files, only the ids are shuffled: an
+    aggregation over line_id (with a map-side partial step) finds the ids
+    delivered more than once and, for each, the copy to keep, the one at the
+    smallest (file, row) position. When that table is small enough it is
+    broadcast and every other copy is dropped in place, so the line text is
+    never shuffled. Otherwise, or for input without file positions, the
+    lines are de-duplicated by a shuffle on line_id.
+    """
+    try:
+        position = F.struct(
+            F.xxhash64(F.col("_metadata.file_path")).alias("file"), F.col("_metadata.row_index").alias("row")
+        )
+        placed = lines.withColumn("_pos", position)
+    except AnalysisException:
+        return lines.dropDuplicates(["line_id"])
+    repeated = (
+        placed.groupBy("line_id")
+        .agg(F.count(F.lit(1)).alias("_copies"), F.min("_pos").alias("_keep"))
+        .where(F.col("_copies") > 1)
+        .select("line_id", "_keep")
+    )
+    if repeated.limit(max_repeated + 1).count() > max_repeated:
+        return lines.dropDuplicates(["line_id"])
+    joined = spread(placed).join(F.broadcast(repeated), on="line_id", how="left")
+    return joined.where(F.col("_keep").isNull() | (F.col("_pos") == F.col("_keep"))).select(*lines.columns)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows of a scan over the session's parallelism when the
+    files yield fewer splits than that (a few large row groups); a large
+    input already has enough splits and is left as it is."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def stopword_scan(stopword_lines: DataFrame) -> DataFrame:
     """The stop list: distinct entries, verbatim (no trimming, no case
     folding). Column: word."""
