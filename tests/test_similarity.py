@@ -32,15 +32,17 @@ def _jaccard(a, b):
 
 
 def test_jaccard_pairs_match_brute_force(spark):
-    for seed in range(3):
+    # Thresholds such as 1/2 and 2/3 are met exactly by small sets, which
+    # checks that the size and position bounds keep pairs on the boundary.
+    for seed, threshold in [(0, 0.8), (1, 0.8), (2, 0.8), (3, 0.5), (4, 2 / 3), (5, 1.0)]:
         docs = _sets(seed)
         rows = [(d, w) for d, ws in docs.items() for w in ws]
         df = spark.createDataFrame(rows, "doc_id string, word string")
-        got = {(r["doc_a"], r["doc_b"]): r["jaccard"] for r in V.jaccard_pairs(df, 0.8).collect()}
+        got = {(r["doc_a"], r["doc_b"]): r["jaccard"] for r in V.jaccard_pairs(df, threshold).collect()}
         want = {
             (a, b): _jaccard(docs[a], docs[b])
             for a, b in itertools.combinations(sorted(docs), 2)
-            if _jaccard(docs[a], docs[b]) >= 0.8
+            if _jaccard(docs[a], docs[b]) >= threshold - 1e-12
         }
         assert got.keys() == want.keys()
         assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
