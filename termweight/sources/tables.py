@@ -88,9 +88,14 @@ def drop_repeated_lines(lines: DataFrame, max_repeated: int = MAX_REPEATED_BROAD
         .where(F.col("_copies") > 1)
         .select("line_id", "_keep")
     )
-    if repeated.limit(max_repeated + 1).count() > max_repeated:
+    # With a shared checkpoint folder the id aggregation runs once: its
+    # bounded result is saved there, counted and broadcast from the copy.
+    bounded = repeated.limit(max_repeated + 1)
+    if lines.sparkSession.sparkContext.getCheckpointDir():
+        bounded = bounded.checkpoint(eager=True)
+    if bounded.count() > max_repeated:
         return lines.dropDuplicates(["line_id"])
-    joined = spread(placed).join(F.broadcast(repeated), on="line_id", how="left")
+    joined = spread(placed).join(F.broadcast(bounded), on="line_id", how="left")
     return joined.where(F.col("_keep").isNull() | (F.col("_pos") == F.col("_keep"))).select(*lines.columns)
 
 
