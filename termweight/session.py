@@ -1,13 +1,12 @@
 """Shared folders of a Spark session.
 
 Lineage is cut, and intermediate outputs are kept, in the shared folder that
-the cluster names in ``spark.checkpoint.dir``. A session without that setting
-(a test, a laptop) gets a fresh folder of its own.
+the cluster names in ``spark.checkpoint.dir``. Only a session on one machine
+may do without that setting; it gets a fresh folder of its own.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -15,21 +14,20 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh one only if unset."""
+    """The session's checkpoint folder. A cluster session without one is an
+    error, as no folder of a single machine is seen by all executors."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="termweight-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            if not sc.master.startswith("local[") and sc.master != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+            configured = tempfile.mkdtemp(prefix="termweight-checkpoints-")
+        sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run's
     outputs. The path is fresh, so nothing earlier is ever overwritten."""
-    root = checkpoint_root(spark)
-    return os.path.join(root.rstrip("/"), f"termweight-{name}-{uuid.uuid4().hex[:12]}")
+    return f"{checkpoint_root(spark).rstrip('/')}/termweight-{name}-{uuid.uuid4().hex[:12]}"
