@@ -88,18 +88,17 @@ def _within(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([within(x, y) for x, y in zip(a, b)], dtype="bool")
 
 
-def _search(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of a tile from different components whose lengths are near enough.
-    Lines are taken by length, so each meets only a run of the others."""
-    rows = rows.sort_values("length")
-    ids, components, sides, lengths = (rows[c].to_numpy() for c in ("id", "component", "side", "length"))
-    ends, found = np.searchsorted(lengths, lengths + EDITS, "right"), []
+def _search(rows: dict[str, np.ndarray]) -> np.ndarray:
+    """Pairs of different components whose lengths are near enough. Lines are
+    taken by length, so each meets only a run of the others."""
+    order = np.argsort(rows["length"], kind="stable")
+    ids, components, sides, lengths = (rows[c][order] for c in ("id", "component", "side", "length"))
+    ends, found = np.searchsorted(lengths, lengths + EDITS, "right"), [np.empty((0, 2), np.int64)]
     for i, end in enumerate(ends):
         near = np.arange(i + 1, end)
         near = near[(components[near] != components[i]) & ((sides[near] != sides[i]) | (sides[i] == -1))]
         found.append(np.stack((np.full(len(near), ids[i]), ids[near]), axis=1))
-    pairs = np.concatenate(found) if found else np.empty((0, 2), np.int64)
-    return pd.DataFrame(pairs, columns=["a", "b"])
+    return np.concatenate(found)
 
 
 def _line_id(line: str) -> int:
@@ -161,13 +160,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     def verify(pairs: DataFrame) -> DataFrame:
         side = lambda x: texts.select(F.col("id").alias(x), F.col("line").alias(f"line_{x}"))
-        return pairs.join(side("a"), "a").join(side("b"), "b").where(_within("line_a", "line_b")).select("a", "b")
+        return pairs.join(side("a"), "a").join(side("b"), "b").where(_within("line_a", "line_b")).select(pairs.columns)
 
     groups, _ = linked(met, texts.select("id", "length"), verify, _search)
-    placed = lines.select("key", "line_no", F.col("id").alias("class"))
-    if groups is not None:
-        placed = placed.join(groups.withColumnRenamed("node", "class"), "class", "left")
-        placed = placed.select("key", "line_no", F.coalesce("component", "class").alias("class"))
+    placed = lines.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    placed = placed.select("key", "line_no", F.coalesce("component", "id").alias("class"))
     ids = rows.select("key", "doc_id").distinct()
     owners = placed.groupBy("class").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("class")
     several = placed.join(owners, "class").join(ids, "key")

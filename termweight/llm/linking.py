@@ -1,9 +1,9 @@
 """Groups of linked rows, without comparing all pairs of a group.
 
 A similarity join first puts rows that may be alike under common keys. Here the
-keys' members become components: in each round every member meets one member
-of another component, drawn anew, and verified links join components, so a
-large group of copies closes after a few comparisons per row. Only keys that
+keys' members become components: in each round, members outside a key's largest
+component meet one member of it, drawn anew, and verified links join
+components, so a large group of copies closes after a few comparisons per row. Only keys that
 still hold several components are searched in full, in tiles of bounded size.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,54 +26,80 @@ def linked(
     members: DataFrame,
     features: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
-    search: Callable[[pd.DataFrame], pd.DataFrame],
-    rounds: int = 2,
-) -> tuple[DataFrame | None, DataFrame | None]:
+    search: Callable[[dict[str, np.ndarray]], np.ndarray],
+    rounds: int = 4,
+) -> tuple[DataFrame, DataFrame]:
     """Components (node, component) and verified links (a, b) of ``members``
-    (key, id); both None if no key has two ids.
+    (key, id).
 
-    ``verify`` keeps the true links of pairs (a, b). ``search`` gets rows of a
-    tile (id, component, side and the columns of ``features``, one row per id)
-    and returns the pairs (a, b) of different components that may be links, one
-    of either side.
+    ``verify`` keeps the rows of true links among pairs (a, b, and other columns). ``search`` gets the
+    columns of two tiles that meet (id, component, side and those of
+    ``features``, which has one row per id) and returns the pairs (a, b) of
+    different components that may be links, one of either side.
     """
     spark = members.sparkSession
     links: DataFrame | None = None
-    groups: DataFrame | None = None
-    for turn in range(rounds + 1):
-        if groups is None:
-            now = members.withColumn("component", F.col("id"))
-        else:
-            now = members.join(groups.withColumnRenamed("node", "id"), "id", "left")
-            now = now.withColumn("component", F.coalesce("component", "id"))
-        drawn = F.struct(F.xxhash64(F.lit(turn), "id").alias("draw"), F.col("id").alias("hub"), F.col("component").alias("hub_component"))
-        keys = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(drawn).alias("first"), F.count(F.lit(1)).alias("n"))
-        mixed = now.join(keys.where("low < high").drop("low", "high"), "key")
-        if turn < rounds:
-            met = mixed.where(F.col("component") != F.col("first.hub_component"))
-            pairs = met.groupBy("id").agg(F.min("first").alias("first")).select(F.col("id").alias("a"), F.col("first.hub").alias("b"))
-        else:
-            pairs = _searched(mixed, features, search)
+    labels: DataFrame | None = None  # of equal labels, all are linked; the converse comes at the end
+
+    def several(turn: int) -> DataFrame:
+        """Members of keys with several labels, and ``most``: the label that most
+        of the key's members have, with one of them."""
+        now = members.withColumn("component", F.col("id"))
+        if labels is not None:
+            now = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        drawn = F.min(F.struct(F.xxhash64(F.lit(turn), "id").alias("draw"), F.col("id").alias("hub"))).alias("drawn")
+        parts = now.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), drawn)
+        most = F.max(F.struct("n", "component", "drawn")).alias("most")
+        keys = parts.groupBy("key").agg(F.count(F.lit(1)).alias("components"), F.sum("n").alias("n"), most)
+        return now.join(keys.where("components > 1"), "key")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        nonlocal links
         path = work_dir(spark, "links")
-        verify(pairs).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().write.parquet(path)
-        found = spark.read.schema("a bigint, b bigint").parquet(path)
+        verify(pairs).write.parquet(path)
+        found = spark.read.schema(pairs.schema).parquet(path)
+        links = found.select("a", "b") if links is None else links.union(found.select("a", "b"))
+        return found
+
+    for turn in range(rounds):
+        met = several(turn).where(F.col("component") != F.col("most.component"))
+        hub = F.min(F.struct("most.drawn.draw", "most.drawn.hub", "most.component")).alias("to")
+        pairs = met.groupBy("id").agg(hub).select(F.col("id").alias("a"), F.col("to.hub").alias("b"), F.col("to.component").alias("component"))
+        found = verified(pairs)
         if found.isEmpty():
-            continue
-        links = found if links is None else links.union(found)
+            break
+        moved = found.select(F.col("a").alias("id"), "component")
+        labels = moved if labels is None else moved.union(labels.join(moved, "id", "left_anti"))
+    groups = connected_components(links)
+    labels = groups.withColumnRenamed("node", "id")
+    if not verified(_searched(several(rounds), features, search)).isEmpty():
         groups = connected_components(links)
     return groups, links
 
 
-def _searched(mixed: DataFrame, features: DataFrame, search: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+def _searched(mixed: DataFrame, features: DataFrame, search: Callable[[dict[str, np.ndarray]], np.ndarray]) -> DataFrame:
     """Pairs that ``search`` finds under each key. A key's members are dealt to
-    tiles, and each two tiles meet in a group of their own."""
+    tiles, and each two tiles meet. Of keys with the same members one is enough."""
+    whole = F.struct(F.bit_xor(F.xxhash64("id")).alias("members"), F.count(F.lit(1)).alias("n")).alias("bag")
+    one = mixed.groupBy("key").agg(whole).groupBy("bag").agg(F.min("key").alias("key")).select("key")
     tiles = F.ceil(F.col("n") / _TILE).cast("int")
-    dealt = mixed.withColumn("tile", F.pmod(F.xxhash64("id"), tiles).cast("int"))
+    dealt = mixed.join(one, "key", "left_semi").withColumn("tile", F.pmod(F.xxhash64("id"), tiles).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
     # Of two tiles, the lower is side 0; a tile that meets itself is both.
     own = dealt.select(
         "key", "id", "component", F.least("tile", "other").alias("x"), F.greatest("tile", "other").alias("y"),
         F.when(F.col("tile") == F.col("other"), -1).otherwise((F.col("tile") > F.col("other")).cast("int")).alias("side"),
     )
-    groups = own.join(features, "id").groupBy("key", "x", "y")
-    return groups.applyInPandas(lambda rows: search(rows), "a bigint, b bigint").distinct()
+
+    def meetings(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["key", "x", "y"])
+        columns = {name: rows[name].to_numpy() for name in rows.columns}
+        new = np.any([columns[c][1:] != columns[c][:-1] for c in ("key", "x", "y")], axis=0)
+        bounds = [0, *(np.flatnonzero(new) + 1), len(rows)]
+        found = [search({name: c[i:j] for name, c in columns.items()}) for i, j in zip(bounds, bounds[1:])]
+        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+
+    # Most meetings are small, so a task gets many at a time.
+    batches = 16 * int(mixed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    batch = F.pmod(F.xxhash64("key", "x", "y"), F.lit(batches)).alias("batch")
+    return own.join(features, "id").groupBy(batch).applyInPandas(meetings, "a bigint, b bigint").distinct()

@@ -27,7 +27,7 @@ from termweight.llm.linking import linked
 from termweight.llm.text import mixed, shingles, utf8
 from termweight.session import work_dir
 
-GROUPS, KEYS, ROWS = 128, 32, 3
+GROUPS, KEYS, ROWS = 1024, 32, 3
 NUMERATOR, DENOMINATOR = 80, 100  # least Jaccard index of a link
 _LEAF = 16
 _MULTIPLIERS = (np.random.default_rng(20).integers(0, 2**31, KEYS * ROWS) * 2 + 1).astype(np.uint32)
@@ -36,7 +36,16 @@ _SHIFTS = np.random.default_rng(21).integers(0, 2**32, KEYS * ROWS).astype(np.ui
 
 def group_counts(members: np.ndarray) -> np.ndarray:
     """How many members of a set fall into each hash group."""
-    return np.bincount((members >> np.uint64(57)).astype(np.int64), minlength=GROUPS)
+    return np.bincount((members >> np.uint64(54)).astype(np.int64), minlength=GROUPS)
+
+
+def _packed(counts: np.ndarray) -> bytes:
+    """A byte for each group, or four if one holds more than 255 members."""
+    return counts.astype(np.uint8 if counts.max() < 256 else "<u4").tobytes()
+
+
+def _unpacked(counts: bytes) -> np.ndarray:
+    return np.frombuffer(counts, np.uint8 if len(counts) == GROUPS else "<u4")
 
 
 def block_keys(members: np.ndarray) -> np.ndarray:
@@ -60,37 +69,49 @@ def linkable(shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.n
 
 
 class CountTree:
-    """A packed two-level R-tree over group counts: points sorted by size and
-    leading coordinates, boxes around runs of them."""
+    """A packed R-tree over group counts: points sorted by size and leading
+    coordinates, boxes around runs of them. Boxes and a first look at points use
+    sums of neighbouring groups, the last look all groups."""
 
     def __init__(self, points: np.ndarray) -> None:
-        sizes = points.sum(axis=1)
-        self.order = np.lexsort((*points.T[:4], sizes))
-        self.points, self.sizes = points[self.order], sizes[self.order]
+        self.given = points
+        coarse, sizes = self.coarse(points), points.sum(axis=1, dtype=np.int64)
+        self.order = np.lexsort((*coarse.T[:4], sizes))
+        self.points, self.sums, self.sizes = points[self.order], coarse[self.order], sizes[self.order]
         starts = np.arange(0, len(points), _LEAF)
-        self.upper = np.maximum.reduceat(self.points, starts, axis=0)
+        self.upper = np.maximum.reduceat(self.sums, starts, axis=0)
         self.smallest = self.sizes[starts]
 
+    @staticmethod
+    def coarse(points: np.ndarray) -> np.ndarray:
+        sums = points.reshape(*points.shape[:-1], -1, 8).sum(axis=-1, dtype=np.uint32)
+        return sums.astype(np.uint16) if not sums.size or sums.max() < 2**16 else sums
+
     def partners(self, point: np.ndarray) -> np.ndarray:
         """Indexes of the points whose sets may link with that of ``point``."""
-        size = point.sum()
-        boxes = np.flatnonzero(linkable(np.minimum(self.upper, point).sum(axis=1), size, self.smallest))
+        size, sums = int(point.sum(dtype=np.int64)), self.coarse(point)
+        # Sets whose sizes differ too much cannot link.
+        low, high = np.searchsorted(self.sizes, (NUMERATOR * size // DENOMINATOR, DENOMINATOR * size // NUMERATOR + 1))
+        boxes = np.arange(low // _LEAF, min(len(self.upper), high // _LEAF + 1))
+        shared = np.minimum(self.upper[boxes], sums).sum(axis=1, dtype=np.int64)
+        boxes = boxes[linkable(shared, size, self.smallest[boxes])]
         at = (boxes[:, None] * _LEAF + np.arange(_LEAF)).ravel()
         at = at[at < len(self.points)]
-        bound = np.minimum(self.points[at], point).sum(axis=1)
-        return self.order[at[linkable(bound, size, self.sizes[at])]]
+        for points, own in ((self.sums, sums), (self.points, point)):
+            shared = np.minimum(points[at], own).sum(axis=1, dtype=np.int64)
+            at = at[linkable(shared, size, self.sizes[at])]
+        return self.order[at]
 
 
-def _search(rows: pd.DataFrame) -> pd.DataFrame:
-    ids, components, sides = (rows[c].to_numpy() for c in ("id", "component", "side"))
-    points = np.stack(rows["counts"].map(lambda c: np.frombuffer(c, "<u4")).to_list()).astype(np.int64)
-    tree, found = CountTree(points), []
+def _search(rows: dict[str, np.ndarray]) -> np.ndarray:
+    ids, components, sides = rows["id"], rows["component"], rows["side"]
+    tree = CountTree(np.stack([_unpacked(c) for c in rows["counts"]]))
+    found = [np.empty((0, 2), np.int64)]
     for i in np.flatnonzero(sides < 1):
-        near = tree.partners(points[i])
+        near = tree.partners(tree.given[i])
         near = near[(components[near] != components[i]) & ((sides[near] == 1) | ((sides[i] == -1) & (ids[near] > ids[i])))]
         found.append(np.stack((np.full(len(near), ids[i]), ids[near]), axis=1))
-    pairs = np.concatenate(found) if found else np.empty((0, 2), np.int64)
-    return pd.DataFrame(pairs, columns=["a", "b"])
+    return np.concatenate(found)
 
 
 @F.pandas_udf(BooleanType())
@@ -141,14 +162,14 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             batch = batch[keys.may_hold(batch["key"].to_numpy())]
             sets = [shingles(text) for text in batch["text"]]
-            counts = [group_counts(s).astype("<u4").tobytes() for s in sets]
+            counts = [_packed(group_counts(s)) for s in sets]
             yield pd.DataFrame({"key": batch["key"], "counts": counts, "members": [s.astype("<u8").tobytes() for s in sets]})
 
     found = _rows(docs).select("key", "text").mapInPandas(rows, "key bigint, counts binary, members binary")
     return found.join(wanted, "key").select("id", "counts", "members").dropDuplicates(["id"])
 
 
-def near_copy_components(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def near_copy_components(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per row of ``docs``: key, doc_id, n_shingles, and component, the same for
     all rows that links reach (null for texts without words, which link with
     nothing). Also the links (a, b) found between different shingle sets.
@@ -177,12 +198,10 @@ def near_copy_components(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 
     def verify(pairs: DataFrame) -> DataFrame:
         side = lambda x: full.select(F.col("id").alias(x), F.col("members").alias(f"members_{x}"))
-        return pairs.join(side("a"), "a").join(side("b"), "b").where(_link("members_a", "members_b")).select("a", "b")
+        return pairs.join(side("a"), "a").join(side("b"), "b").where(_link("members_a", "members_b")).select(pairs.columns)
 
     groups, links = linked(met.select(F.col("block").alias("key"), "id"), full.select("id", "counts"), verify, _search)
     rows = sets.select("key", "doc_id", "n_shingles", "set_id")
-    if groups is None:
-        return rows.withColumnRenamed("set_id", "component"), None
     found = rows.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     return found.select("key", "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component")), links
 
