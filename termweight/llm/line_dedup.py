@@ -128,7 +128,8 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             lines = list({line for text in batch["text"] for line in _lines(text) if len(line) >= SHORTEST})
             own = np.fromiter(map(_line_id, lines), np.int64, len(lines))
             at = np.flatnonzero(ids.may_hold(own))
-            yield pd.DataFrame({"id": own[at], "line": [lines[i] for i in at], "length": [len(lines[i]) for i in at]})
+            found = pd.Series([lines[i] for i in at], dtype=object)
+            yield pd.DataFrame({"id": own[at], "line": found, "length": found.map(len).astype("int32")})
 
     found = docs.select(utf8().alias("text")).mapInPandas(rows, "id bigint, line string, length int")
     return found.join(wanted, "id", "left_semi").dropDuplicates(["id"])

@@ -37,9 +37,9 @@ def spot_signatures(text: bytes, chain: int = 2) -> np.ndarray:
     """Sorted distinct 32-bit hashes of the spots of a UTF-8 text.
 
     A spot is an anchor and the next ``chain`` content words, fewer at the end
-    of the text. Case and punctuation of ASCII do not count. A text without
-    any anchor takes every word as an anchor, one without letters or digits
-    its raw tokens; a text of white space only has no spot.
+    of the text. Case and punctuation of ASCII do not count. A text with hardly
+    any anchor (another language) has a spot at every word, one without letters
+    or digits at its raw tokens; a text of white space only has none.
     """
     lowered = text.lower()
     tokens = lowered.translate(_PLAIN).split() or lowered.split()
@@ -49,8 +49,8 @@ def spot_signatures(text: bytes, chain: int = 2) -> np.ndarray:
             anchors.append((word, len(content)))
         else:
             content.append(word)
-    if not anchors:
-        anchors = [(b"", i) for i in range(len(content))]
+    if len(anchors) < len(tokens) / 20:
+        content, anchors = tokens, [(b"", i) for i in range(len(tokens))]
     spots = [zlib.crc32(b" ".join((word, *content[i : i + chain]))) for word, i in anchors]
     return np.unique(np.array(spots, np.uint32))
 
@@ -149,7 +149,7 @@ def _with_successors(docs: DataFrame) -> DataFrame:
     key = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63)))
     docs = docs.select("doc_id", utf8().alias("text"), key.alias("key"), (-key.cast("double")).alias("down"))
     cuts = sorted(set(docs.approxQuantile("down", [i / parts for i in range(1, parts)], 0.25 / parts)))
-    ranges = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="down", outputCol="part")
+    ranges = Bucketizer(splits=[-float("inf"), *(cuts or [0.0]), float("inf")], inputCol="down", outputCol="part")
     dealt = ranges.transform(docs).withColumn("part", F.col("part").cast("int"))
     # As many rows as parts.
     firsts = sorted(tuple(r) for r in dealt.groupBy("part").agg(F.max("key")).collect())
