@@ -1,4 +1,4 @@
-"""termweight: TF-IDF term weighting of large text collections on Spark.
+"""termweight: term weighting of large text collections on Spark.
 
 Documents are cleaned, tokenized and filtered, words are counted per document
 and documents per word, and every (word, document) pair is weighted by how

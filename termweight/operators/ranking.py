@@ -48,18 +48,13 @@ def rank_rows(
         .withColumn("_row", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    sizes = sorted(
-        (r["_part"], r["n"]) for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()
-    )
-    offsets: list = []
-    running = 0
-    for part, n in sizes:
-        offsets += [F.lit(part), F.lit(running)]
-        running += n
+    # One row per partition: how many rows stand before it.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     mask = (1 << _ROW_BITS) - 1
-    offset_of = F.create_map(*offsets)[F.col("_part")] if offsets else F.lit(0)
-    position = (offset_of + F.col("_row").bitwiseAND(F.lit(mask))).cast("bigint")
-    with_pos = tagged.withColumn("_pos", position)
+    position = (F.col("_offset") + F.col("_row").bitwiseAND(F.lit(mask))).cast("bigint")
+    with_pos = tagged.join(F.broadcast(offsets), on="_part").withColumn("_pos", position).drop("_offset")
     if partition_by:
         firsts = with_pos.groupBy(*partition_by).agg(F.min("_pos").alias("_first"))
         with_pos = with_pos.join(firsts, on=list(partition_by), how="inner")

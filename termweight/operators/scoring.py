@@ -1,4 +1,4 @@
-"""TF-IDF scores of (word, document) pairs.
+"""Term-weight scores of (word, document) pairs.
 
 score = round9((word_count / doc_length) * log10(N div doc_freq))
 

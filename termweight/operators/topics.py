@@ -61,8 +61,8 @@ def train_topic_model(counts: DataFrame, labels: DataFrame, smoothing: float = 1
     Returns ``(word_gains, topic_bias)``. word_gains holds, for every (word,
     topic) seen in training, gain = log((n + a) / a) >= 0, what the word adds
     over a word the topic never used. topic_bias holds each topic's log prior
-    minus log(N_t + a·|V|). The shared term L_d·log(a) of a document is the
-    same for every topic and is left out. Both tables have one row per
+    (bias) and log(N_t + a·|V|) (norm), which counts once per token. The term
+    L_d·log(a) of a document is the same for every topic and is left out. Both tables have one row per
     training (word, topic) or per topic.
     """
     per_word = topic_counts(counts, labels)
@@ -74,7 +74,8 @@ def train_topic_model(counts: DataFrame, labels: DataFrame, smoothing: float = 1
     a = float(smoothing)
     topic_bias = priors.join(totals, on="topic").select(
         "topic",
-        (F.log(F.col("n_docs") / F.lit(n_train)) - F.log(F.col("n_tokens") + F.lit(a * vocab))).alias("bias"),
+        F.log(F.col("n_docs") / F.lit(n_train)).alias("bias"),
+        F.log(F.col("n_tokens") + F.lit(a * vocab)).alias("norm"),
     )
     word_gains = per_word.select("word", "topic", F.log((F.col("word_count") + a) / a).alias("gain"))
     return word_gains, topic_bias
@@ -83,30 +84,27 @@ def train_topic_model(counts: DataFrame, labels: DataFrame, smoothing: float = 1
 def predict_topics(counts: DataFrame, word_gains: DataFrame, topic_bias: DataFrame) -> DataFrame:
     """The most likely topic of every document in ``counts``.
 
-    score(d, t) = bias_t + sum over d's words w of c(d, w)·gain(w, t). Gains
-    are never negative, so a topic sharing no word with d scores its bias,
-    and the best of those is the topic with the largest bias overall: each
-    document is compared over the topics it shares words with plus that one
-    topic, never over all topics. Ties go to the smaller topic name.
+    score(d, t) = bias_t - L_d·norm_t + sum over d's words w of c(d, w)·gain(w, t),
+    with L_d the tokens of d that training has seen. Gains are never negative,
+    so the best topic is one that shares words with d, or the best of all
+    topics without any gain. Ties go to the smaller topic name.
     Columns: doc_id, topic.
     """
     # One row per topic; the topic count is small and bounded by the labels.
-    biases = topic_bias.collect()
-    if not biases:
+    topics = topic_bias.collect()
+    if not topics:
         raise ValueError("no training labels")
-    top = min(biases, key=lambda r: (-r["bias"], r["topic"]))
-    bias_map = F.create_map(*[x for r in biases for x in (F.lit(r["topic"]), F.lit(r["bias"]))])
-    shared = (
-        counts.join(word_gains, on="word")
-        .groupBy("doc_id", "topic")
-        .agg(F.sum(F.col("word_count") * F.col("gain")).alias("_gain"))
-        .select("doc_id", "topic", (bias_map[F.col("topic")] + F.col("_gain")).alias("_score"))
-    )
-    fallback = counts.select("doc_id").distinct().select(
-        "doc_id", F.lit(top["topic"]).alias("topic"), F.lit(top["bias"]).alias("_score")
-    )
-    candidates = shared.unionByName(fallback)
-    best = candidates.groupBy("doc_id").agg(F.min(F.struct((-F.col("_score")).alias("s"), F.col("topic"))).alias("_b"))
+    known = counts.join(word_gains.select("word").distinct(), on="word", how="left_semi")
+    lengths = known.groupBy("doc_id").agg(F.sum("word_count").alias("_length"))
+    docs = counts.select("doc_id").distinct().join(lengths, on="doc_id", how="left")
+    length = F.coalesce(F.col("_length"), F.lit(0))
+    # Struct order: least negative score first, then the smaller name.
+    plain = F.array(*[F.struct((length * r["norm"] - r["bias"]).alias("s"), F.lit(r["topic"]).alias("topic")) for r in topics])
+    gains = known.join(word_gains, on="word").groupBy("doc_id", "topic").agg(F.sum(F.col("word_count") * F.col("gain")).alias("_gain"))
+    gained = F.min(F.struct((F.element_at(F.col("_plain"), F.col("topic")) - F.col("_gain")).alias("s"), "topic")).alias("_best")
+    scored = docs.select("doc_id", plain.alias("_all"), F.map_from_entries(F.transform(plain, lambda p: F.struct(p["topic"], p["s"]))).alias("_plain"))
+    shared = gains.join(scored.select("doc_id", "_plain"), on="doc_id").groupBy("doc_id").agg(gained)
+    best = scored.join(shared, on="doc_id", how="left").select("doc_id", F.least(F.array_min("_all"), F.col("_best")).alias("_b"))
     return best.select("doc_id", F.col("_b.topic").alias("topic"))
 
 

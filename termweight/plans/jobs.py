@@ -281,7 +281,9 @@ def stage_write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stage_read(spark: SparkSession, tables_dir: str, stage: str) -> DataFrame:
-    rows, _ = ST.parse_saved_stage(_saved(spark, tables_dir), stage)
+    """Valid rows; malformed lines go to a quarantine folder with a reason."""
+    rows, malformed = ST.parse_saved_stage(_saved(spark, tables_dir), stage)
+    malformed.write.parquet(work_dir(spark, f"quarantine-{stage}"))
     return rows
 
 

@@ -108,11 +108,20 @@ def report_per_run(scores: DataFrame, cap: int = 20) -> DataFrame:
 
 def _write_per_run(df: DataFrame, path: str, columns: list[str]) -> None:
     """Write one TSV folder per run under ``path`` (run_id=<id>/...)."""
+    if "rank" in df.columns:  # a report's files, in name order, hold its lines in rank order
+        df = df.repartitionByRange("run_id", "rank").sortWithinPartitions("run_id", "rank")
     df.select("run_id", stage_lines(df, columns).alias("value")).write.mode("overwrite").partitionBy(
         "run_id"
     ).text(path)
 
 
+def _write_failed(failed: DataFrame, out_dir: str | None) -> DataFrame:
+    """Runs that could not restart, with a reason, also written under ``out_dir``."""
+    if out_dir:
+        failed.write.mode("overwrite").parquet(os.path.join(out_dir, "failed"))
+    return failed
+
+
 def resume_from_counts(saved: DataFrame, out_dir: str | None = None, cap: int = 20) -> ResumeResult:
     """Finish the reports of runs that saved their word counts."""
     runs, failed = _restartable(saved, "counts")
@@ -127,7 +136,7 @@ def resume_from_counts(saved: DataFrame, out_dir: str | None = None, cap: int =
     report = report_per_run(scores, cap)
     if out_dir:
         _write_per_run(report, os.path.join(out_dir, "report"), ["score_text", "word", "doc_id"])
-    return ResumeResult(report, failed.unionByName(too_small), out_dir)
+    return ResumeResult(report, _write_failed(failed.unionByName(too_small), out_dir), out_dir)
 
 
 def resume_from_postings(saved: DataFrame, out_dir: str | None = None) -> ResumeResult:
@@ -151,9 +160,11 @@ def resume_from_postings(saved: DataFrame, out_dir: str | None = None) -> Resume
     freqs = saved_freqs.unionByName(counted_freqs)
     scores, too_small = _scores_per_run(postings, freqs, runs)
     if out_dir:
+        aside = postings.join(freqs, on=["run_id", "word"], how="left_anti")
+        aside.write.mode("overwrite").parquet(os.path.join(out_dir, "without_frequency"))
         _write_per_run(scores, os.path.join(out_dir, "scores"), ["word", "doc_id", "score"])
         _write_per_run(report_per_run(scores), os.path.join(out_dir, "report"), ["score_text", "word", "doc_id"])
-    return ResumeResult(scores, failed.unionByName(too_small), out_dir)
+    return ResumeResult(scores, _write_failed(failed.unionByName(too_small), out_dir), out_dir)
 
 
 def resume_from_scores(saved: DataFrame, out_dir: str | None = None, cap: int = 20) -> ResumeResult:

@@ -60,20 +60,14 @@ def corpus_scan(lines: DataFrame, extra_cols: tuple[str, ...] = (), dedupe: bool
     )
 
 
-# Largest number of repeated line ids whose keeper table is broadcast.
-MAX_REPEATED_BROADCAST = 2_000_000
-
-
-def drop_repeated_lines(lines: DataFrame, max_repeated: int = MAX_REPEATED_BROADCAST) -> DataFrame:
+def drop_repeated_lines(lines: DataFrame) -> DataFrame:
     """One row per line_id of a batch of lines whose copies are identical.
 
-    For lines read straight from files, only the ids are shuffled: an
-    aggregation over line_id (with a map-side partial step) finds the ids
-    delivered more than once and, for each, the copy to keep, the one at the
-    smallest (file, row) position. When that table is small enough it is
-    broadcast and every other copy is dropped in place, so the line text is
-    never shuffled. Otherwise, or for input without file positions, the
-    lines are de-duplicated by a shuffle on line_id.
+    For lines read straight from files, an aggregation over ids alone finds
+    those delivered more than once and the copy to keep, the one at the
+    smallest (file, row) position; the other copies are dropped by a join with
+    that table, which adaptive execution broadcasts when it is small. Input
+    without file positions is de-duplicated by a shuffle on line_id.
     """
     try:
         position = F.struct(
@@ -88,27 +82,10 @@ def drop_repeated_lines(lines: DataFrame, max_repeated: int = MAX_REPEATED_BROAD
         .where(F.col("_copies") > 1)
         .select("line_id", "_keep")
     )
-    # With a shared checkpoint folder the id aggregation runs once: its
-    # bounded result is saved there, counted and broadcast from the copy.
-    bounded = repeated.limit(max_repeated + 1)
-    if lines.sparkSession.sparkContext.getCheckpointDir():
-        bounded = bounded.checkpoint(eager=True)
-    if bounded.count() > max_repeated:
-        return lines.dropDuplicates(["line_id"])
-    joined = spread(placed).join(F.broadcast(bounded), on="line_id", how="left")
+    joined = placed.join(repeated, on="line_id", how="left")
     return joined.where(F.col("_keep").isNull() | (F.col("_pos") == F.col("_keep"))).select(*lines.columns)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows of a scan over the session's parallelism when the
-    files yield fewer splits than that (a few large row groups); a large
-    input already has enough splits and is left as it is."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def stopword_scan(stopword_lines: DataFrame) -> DataFrame:
     """The stop list: distinct entries, verbatim (no trimming, no case
     folding). Column: word."""

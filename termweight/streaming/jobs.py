@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from termweight.operators.audits import DAY_MICROS
+from termweight.operators.audits import DAY_MICROS, utc_date
 from termweight.operators.counts import doc_freq, word_count, words_per_doc
 from termweight.operators.scoring import tfidf_join
 from termweight.operators.tokens import kept_tokens
@@ -55,7 +55,7 @@ def start_doc_freq(
     """Document frequency of every kept word, updated as lines arrive. A
     (word, document) pair counts once, so repeated lines and later lines of
     a known document change nothing."""
-    pairs = kept_tokens(corpus_scan(lines, dedupe=False), stopwords).select("word", "doc_id").dropDuplicates()
+    pairs = kept_tokens(corpus_scan(lines), stopwords).select("word", "doc_id").dropDuplicates()
     freqs = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("doc_freq"))
     return _start(freqs, "doc_freq", changelog_writer(out_dir), checkpoint, available_now)
 
@@ -72,7 +72,7 @@ def _with_day(lines: DataFrame) -> DataFrame:
     """Adds day (UTC date of file_modified_at) and close_at (the end of that
     day plus 24 hours: lines arriving from then on are late)."""
     day_start = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("file_modified_at")) / 86400) * 86400)
-    return lines.withColumn("day", F.to_date(F.date_format(day_start, "yyyy-MM-dd"))).withColumn(
+    return lines.withColumn("day", utc_date(F.col("file_modified_at"))).withColumn(
         "close_at", F.timestamp_micros(F.unix_micros(day_start) + 2 * DAY_MICROS)
     )
 
@@ -101,9 +101,8 @@ def start_daily_term_counts(
     counting = _start(
         counts.select("day", "word", "tokens"), "daily_term_counts", changelog_writer(out_dir), checkpoint + "-counts", available_now
     )
-    late = corpus_scan(dated, extra_cols=("day", "close_at", "arrived_at"), dedupe=False).where(
-        F.col("arrived_at") >= F.col("close_at")
-    )
+    too_late = dated.where(F.col("arrived_at") >= F.col("close_at")).dropDuplicates(["line_id"])
+    late = corpus_scan(too_late, extra_cols=("day", "close_at", "arrived_at"), dedupe=False)
     late_writer = late.writeStream.queryName("late_lines").outputMode("append").format("parquet")
     late_writer = late_writer.option("path", late_dir).option("checkpointLocation", checkpoint + "-late")
     late_writer = late_writer.trigger(availableNow=True) if available_now else late_writer.trigger(processingTime="1 minute")
@@ -190,7 +189,7 @@ def start_file_arrivals(lines: DataFrame, out_dir: str, checkpoint: str, availab
     late lines. Each batch stores its per-hour delivery counts and its
     distinct (hour, line) and (hour, file) keys; the report aggregates them,
     so a line delivered again in a later batch is still counted once."""
-    hour = F.date_trunc("hour", F.col("arrived_at"))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("arrived_at")) / 3600) * 3600)
     late = (F.unix_micros(F.col("arrived_at")) - F.unix_micros(F.col("file_modified_at"))) > DAY_MICROS
     feed = lines.select(hour.alias("hour"), "line_id", "input_dir", "rel_path", late.alias("late"))
 
