@@ -270,6 +270,12 @@ def stage_write_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def stage_write_doc_freqs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document frequencies written as TSV lines; returns the written lines."""
+    path = ST.write_stage(doc_freq(spark, tables_dir), work_dir(spark, "doc-freqs"), ["word", "doc_freq"])
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
 def stage_write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ranked report written as TSV lines in rank order; returns rank
     and line."""
