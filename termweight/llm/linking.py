@@ -79,11 +79,14 @@ def linked(
 
 def _searched(mixed: DataFrame, features: DataFrame, search: Callable[[dict[str, np.ndarray]], np.ndarray]) -> DataFrame:
     """Pairs that ``search`` finds under each key. A key's members are dealt to
-    tiles, and each two tiles meet. Of keys with the same members one is enough."""
+    tiles, and each two tiles meet. Of keys with the same members one is enough,
+    and a pair comes out under the smallest key that both have, so just once."""
     whole = F.struct(F.bit_xor(F.xxhash64("id")).alias("members"), F.count(F.lit(1)).alias("n")).alias("bag")
     one = mixed.groupBy("key").agg(whole).groupBy("bag").agg(F.min("key").alias("key")).select("key")
     tiles = F.ceil(F.col("n") / _TILE).cast("int")
-    dealt = mixed.join(one, "key", "left_semi").withColumn("tile", F.pmod(F.xxhash64("id"), tiles).cast("int"))
+    searched = mixed.join(one, "key", "left_semi")
+    features = features.join(searched.groupBy("id").agg(F.collect_set("key").alias("keys")), "id")
+    dealt = searched.withColumn("tile", F.pmod(F.xxhash64("id"), tiles).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
     # Of two tiles, the lower is side 0; a tile that meets itself is both.
     own = dealt.select(
@@ -93,13 +96,17 @@ def _searched(mixed: DataFrame, features: DataFrame, search: Callable[[dict[str,
 
     def meetings(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["key", "x", "y"])
+        keys = {i: frozenset(own) for i, own in zip(rows["id"], rows.pop("keys"))}
         columns = {name: rows[name].to_numpy() for name in rows.columns}
         new = np.any([columns[c][1:] != columns[c][:-1] for c in ("key", "x", "y")], axis=0)
         bounds = [0, *(np.flatnonzero(new) + 1), len(rows)]
-        found = [search({name: c[i:j] for name, c in columns.items()}) for i, j in zip(bounds, bounds[1:])]
-        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+        found = []
+        for i, j in zip(bounds, bounds[1:]):
+            pairs = search({name: c[i:j] for name, c in columns.items()}).tolist()
+            found += [(a, b) for a, b in pairs if min(keys[a] & keys[b]) == columns["key"][i]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     # Most meetings are small, so a task gets many at a time.
     batches = 16 * int(mixed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     batch = F.pmod(F.xxhash64("key", "x", "y"), F.lit(batches)).alias("batch")
-    return own.join(features, "id").groupBy(batch).applyInPandas(meetings, "a bigint, b bigint").distinct()
+    return own.join(features, "id").groupBy(batch).applyInPandas(meetings, "a bigint, b bigint")
