@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termweight.functions.text import normalize, token_array
+
 
 def _one_row_join(frames: list[DataFrame]) -> DataFrame:
     """Join one-row frames side by side on a constant key."""
@@ -48,23 +50,23 @@ def vocabulary_summary(n_docs: int, counts: DataFrame, doc_freqs: DataFrame, sco
     )
 
 
-def document_profiles(
-    documents: DataFrame, corpus: DataFrame, tokens: DataFrame, counts: DataFrame, scores: DataFrame
-) -> DataFrame:
+def document_profiles(documents: DataFrame, corpus: DataFrame, counts: DataFrame, scores: DataFrame) -> DataFrame:
     """One row per counted document: n_lines, raw_tokens, kept_tokens,
     distinct_words, top_score (null when it keeps no token).
 
     ``documents`` has one row per counted doc_id; the other inputs are the
-    corpus lines, all tokens, the word counts and the scores.
+    corpus lines, the word counts and the scores.
     """
-    lines = corpus.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    raw = tokens.groupBy("doc_id").agg(F.count(F.lit(1)).alias("raw_tokens"))
+    tokens = F.size(token_array(normalize(F.col("text"))))
+    lines = corpus.groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum(tokens).cast("bigint").alias("raw_tokens")
+    )
     kept = counts.groupBy("doc_id").agg(
         F.sum("word_count").cast("bigint").alias("kept_tokens"), F.count(F.lit(1)).alias("distinct_words")
     )
     best = scores.groupBy("doc_id").agg(F.max("score").alias("top_score"))
     out = documents.select("doc_id")
-    for part in (lines, raw, kept, best):
+    for part in (lines, kept, best):
         out = out.join(part, on="doc_id", how="left")
     zero = F.lit(0).cast("bigint")
     return out.select(

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from termweight.operators import audits as A
 from termweight.operators import counts as C
+from termweight.operators import phrases as PH
 from termweight.operators import profiles as P
 from termweight.operators import ranking as R
 from termweight.operators import scoring as S
+from termweight.operators import search as SE
 from termweight.operators import sketches as SK
 from termweight.operators import tokens as T
 from termweight.operators import topics as TP
@@ -327,13 +329,10 @@ def vocabulary_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per counted document: lines, raw and kept tokens, words, best score."""
-    corpus = _corpus(spark, tables_dir)
-    tokens = T.tokenize(T.normalize_text(corpus))
     postings = _saved_postings(spark, tables_dir)
     return P.document_profiles(
         A.readable_documents(_files(spark, tables_dir)),
-        corpus,
-        tokens,
+        _corpus(spark, tables_dir),
         _counts_of(postings),
         _scores(spark, tables_dir, postings=postings),
     )
@@ -421,7 +420,7 @@ def similar_document_pairs(spark: SparkSession, tables_dir: str, threshold: floa
 def near_duplicate_documents(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Document pairs whose kept word sets have a Jaccard index of at least
     ``threshold``."""
-    pairs = V.jaccard_pairs(_counts_of(_saved_postings(spark, tables_dir)), threshold)
+    pairs = V.near_copy_pairs(_counts_of(_saved_postings(spark, tables_dir)), threshold)
     return pairs.select("doc_a", "doc_b", F.col("jaccard").alias("jaccard_est"))
 
 
@@ -446,6 +445,28 @@ def topic_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TP.topic_classifier(counts, TB.read_table(spark, tables_dir, "doc_topics"), TRAIN_BEFORE)
 
 
+# Phrases and search -------------------------------------------------------
+
+
+def key_phrases(spark: SparkSession, tables_dir: str, min_count: int = 5, min_strength: float = 10.83) -> DataFrame:
+    """Two-word phrases of the corpus lines, with their strength."""
+    pairs = PH.word_pairs(_corpus(spark, tables_dir), _stopwords(spark, tables_dir))
+    return PH.key_phrases(pairs, min_count, min_strength)
+
+
+def search_documents(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` best rows of ``documents`` for the text of each ``benchmark`` item."""
+    checkpoint_root(spark)
+    stopwords = _stopwords(spark, tables_dir)
+    docs = TB.read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    n_docs = docs.count()
+    queries = T.kept_tokens(TB.read_table(spark, tables_dir, "benchmark").select("item_id", "text"), stopwords)
+    if not n_docs:
+        return queries.select("item_id", F.lit(0).alias("rank"), F.lit(0).cast("bigint").alias("doc_id"), F.lit(0.0).alias("relevance")).limit(0)
+    postings = C.words_per_doc(C.word_count(T.kept_tokens(docs, stopwords)).checkpoint())
+    return SE.search(postings, n_docs, queries, k)
+
+
 # Approximate statistics ---------------------------------------------------
 
 
@@ -456,7 +477,8 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_doc_freq(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count-min estimates of document frequencies."""
-    return SK.approx_doc_freq(_counts(spark, tables_dir))
+    checkpoint_root(spark)
+    return SK.approx_doc_freq(_counts(spark, tables_dir).checkpoint(eager=True))
 
 
 def approx_heavy_terms(spark: SparkSession, tables_dir: str, share: float = 0.005) -> DataFrame:

@@ -39,6 +39,7 @@ def test_jaccard_pairs_match_brute_force(spark):
         rows = [(d, w) for d, ws in docs.items() for w in ws]
         df = spark.createDataFrame(rows, "doc_id string, word string")
         got = {(r["doc_a"], r["doc_b"]): r["jaccard"] for r in V.jaccard_pairs(df, threshold).collect()}
+        assert sorted(V.near_copy_pairs(df, threshold).collect()) == sorted((a, b, j) for (a, b), j in got.items())
         want = {
             (a, b): _jaccard(docs[a], docs[b])
             for a, b in itertools.combinations(sorted(docs), 2)
