@@ -72,9 +72,19 @@ def linked(
         labels = moved if labels is None else moved.union(labels.join(moved, "id", "left_anti"))
     groups = connected_components(links)
     labels = groups.withColumnRenamed("node", "id")
-    if not verified(_searched(several(rounds), features, search)).isEmpty():
-        groups = connected_components(links)
-    return groups, links
+    found = verified(_searched(several(rounds), features, search))
+    return (groups if found.isEmpty() else _joined(groups, found)), links
+
+
+def _joined(groups: DataFrame, found: DataFrame) -> DataFrame:
+    """``groups`` after further links, which only need to join whole components."""
+    ends = found.select("a", "b")
+    for end in ("a", "b"):
+        named = groups.select(F.col("node").alias(end), "component")
+        ends = ends.join(named, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    whole = connected_components(ends).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    nodes = groups.select("node", "component").union(whole.select("component", "component")).distinct()
+    return nodes.join(whole, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
 
 
 def _searched(mixed: DataFrame, features: DataFrame, search: Callable[[dict[str, np.ndarray]], np.ndarray]) -> DataFrame:
