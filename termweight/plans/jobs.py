@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweight.operators import audits as A
+from termweight.operators import clusters as CL
 from termweight.operators import counts as C
 from termweight.operators import phrases as PH
 from termweight.operators import profiles as P
@@ -22,6 +23,7 @@ from termweight.operators import ranking as R
 from termweight.operators import scoring as S
 from termweight.operators import search as SE
 from termweight.operators import sketches as SK
+from termweight.operators import summaries as SU
 from termweight.operators import tokens as T
 from termweight.operators import topics as TP
 from termweight.operators import vectors as V
@@ -467,6 +469,17 @@ def search_documents(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     return SE.search(postings, n_docs, queries, k)
 
 
+def document_summaries(spark: SparkSession, tables_dir: str, k: int = 3, min_tokens: int = 5) -> DataFrame:
+    """Each document's ``k`` most telling lines."""
+    corpus = TB.corpus_scan(_lines(spark, tables_dir), extra_cols=("line_id",))
+    return SU.document_summaries(corpus, _stopwords(spark, tables_dir), _scores(spark, tables_dir), k, min_tokens)
+
+
+def document_clusters(spark: SparkSession, tables_dir: str, k: int = 16) -> DataFrame:
+    """All documents in ``k`` groups by subject, found without labels."""
+    return CL.document_clusters(V.unit_weights(_scores(spark, tables_dir)), k)
+
+
 # Approximate statistics ---------------------------------------------------
 
 

@@ -41,7 +41,7 @@ def corpus_scan(lines: DataFrame, extra_cols: tuple[str, ...] = (), dedupe: bool
     Columns: input_dir, doc_id, line_no, text, then ``extra_cols``.
     """
     kept = lines.where(is_corpus_file(F.col("rel_path"))).select(
-        "line_id", "input_dir", "rel_path", "line_no", "text", *extra_cols
+        *dict.fromkeys(("line_id", "input_dir", "rel_path", "line_no", "text", *extra_cols))
     )
     if not dedupe:
         unique = kept
