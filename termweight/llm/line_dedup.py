@@ -10,6 +10,7 @@ that meet are verified by a bit-parallel edit distance over a narrow band.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -33,20 +34,29 @@ def _segments(length: int, edits: int) -> list[tuple[int, int]]:
     return [(sum(sizes[:i]), n) for i, n in enumerate(sizes)]
 
 
-def segment_keys(line: str, edits: int = EDITS) -> set[int]:
-    """Keys under which a line meets all lines within ``edits``: those of its
-    own segments, and those of substrings that can be a segment of a line that
-    is equally long or up to ``edits`` shorter."""
-    length, keys = len(line), set()
+@lru_cache(maxsize=10_000)
+def _probes(length: int, edits: int) -> tuple[tuple[int, int, int], ...]:
+    """Where a line of this length is cut for its keys: start, end, and a
+    number for the segment and line length that the piece may match."""
+    probes = set()
     for shorter in range(edits + 1):
         for i, (start, size) in enumerate(_segments(length - shorter, edits)):
             # Before segment i at most i edits fit, after it at most edits - i.
             low = max(0, start - i, start + shorter - (edits - i))
             high = min(length - size, start + i, start + shorter + (edits - i))
-            for at in range(low, high + 1):
-                label = f"{length - shorter}:{i}:{line[at : at + size]}"
-                keys.add(int(np.uint64(xxh3_64_intdigest(label)).view(np.int64)))
-    return keys
+            probes.update((at, at + size, (length - shorter) * (edits + 1) + i) for at in range(low, high + 1))
+    return tuple(sorted(probes))
+
+
+def _signed(value: int) -> int:
+    return value - 2**64 if value >= 2**63 else value
+
+
+def segment_keys(line: str, edits: int = EDITS) -> set[int]:
+    """Keys under which a line meets all lines within ``edits``: those of its
+    own segments, and those of substrings that can be a segment of a line that
+    is equally long or up to ``edits`` shorter."""
+    return {_signed(xxh3_64_intdigest(line[start:end], seed)) for start, end, seed in _probes(len(line), edits)}
 
 
 def within(a: str, b: str, edits: int = EDITS) -> bool:
@@ -102,7 +112,7 @@ def _search(rows: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def _line_id(line: str) -> int:
-    return int(np.uint64(xxh3_64_intdigest(line)).view(np.int64))
+    return _signed(xxh3_64_intdigest(line))
 
 
 def _lines(text: bytes) -> list[str]:
@@ -173,7 +183,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     firsts = several.groupBy("class").agg(F.min(place).alias("first"))
     again = several.join(firsts, "class").where(place != F.col("first"))
     repeated = again.groupBy("key").agg(F.array_sort(F.collect_set("line_no")).alias("repeated"))
-    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.length("text") - F.length(F.translate("text", "\n", "")) + 1)
+    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit(""))) + 1)
     found = rows.select("key", "doc_id", n_lines.cast("int").alias("n_lines")).join(repeated, "key", "left")
     return found.select("doc_id", "n_lines", F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated"))
 
