@@ -117,6 +117,9 @@ def _searched(mixed: DataFrame, features: DataFrame, search: Callable[[dict[str,
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     # Most meetings are small, so a task gets many at a time.
-    batches = 16 * int(mixed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    batch = F.pmod(F.xxhash64("key", "x", "y"), F.lit(batches)).alias("batch")
-    return own.join(features, "id").groupBy(batch).applyInPandas(meetings, "a bigint, b bigint")
+    # A stated number of partitions also keeps adaptive execution from joining
+    # them into one task: the rows are few bytes but much work.
+    tasks = int(mixed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    batch = F.pmod(F.xxhash64("key", "x", "y"), F.lit(16 * tasks))
+    dealt = own.join(features, "id").withColumn("batch", batch).repartition(tasks, "batch")
+    return dealt.groupBy("batch").applyInPandas(meetings, "a bigint, b bigint")
