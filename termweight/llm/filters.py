@@ -12,19 +12,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BITS = 23
-
 
 class BitFilter:
-    """Tells which hashes may be among those of a column."""
+    """Tells which hashes may be among those of a column, by 2^``bits`` bits."""
 
-    def __init__(self, rows: DataFrame, column: str) -> None:
-        word = F.shiftright(F.col(column), 6).bitwiseAND(F.lit((1 << (_BITS - 6)) - 1))
+    def __init__(self, rows: DataFrame, column: str, bits: int = 23) -> None:
+        word = F.shiftright(F.col(column), 6).bitwiseAND(F.lit((1 << (bits - 6)) - 1))
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(column).bitwiseAND(F.lit(63)).cast("int"))
-        self.words = np.zeros(1 << (_BITS - 6), np.int64)
-        # At most 2^17 rows.
-        for at, bits in rows.where(F.col(column).isNotNull()).groupBy(word).agg(F.bit_or(bit)).collect():
-            self.words[at] = bits
+        self.words = np.zeros(1 << (bits - 6), np.int64)
+        # At most 2^(bits - 6) rows.
+        found = rows.where(F.col(column).isNotNull()).groupBy(word.alias("at")).agg(F.bit_or(bit).alias("word")).toArrow()
+        self.words[found["at"].to_numpy()] = found["word"].to_numpy()
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         hashes = hashes.astype(np.int64)

@@ -5,6 +5,10 @@ allowed, so at least one of them stands unchanged in any line within reach.
 Each line is indexed by its segments and probes those of lines of similar
 length with its own substrings at the few places where they can match. Lines
 that meet are verified by a bit-parallel edit distance over a narrow band.
+
+The edits allowed grow with the line, so that a long line with another word or
+year in it still counts as a repetition and a short one with another meaning
+does not.
 """
 
 from __future__ import annotations
@@ -21,10 +25,17 @@ from xxhash import xxh3_64_intdigest
 
 from termweight.llm.filters import BitFilter
 from termweight.llm.linking import linked
-from termweight.llm.text import utf8
+from termweight.llm.text import mixed, utf8
 from termweight.session import work_dir
 
-EDITS, SHORTEST = 1, 20
+EDITS, PER_EDIT, SHORTEST = 8, 20, 20
+_BASE = 0x9E3779B97F4A7C15
+
+
+def reach(length: int, edits: int = EDITS, per_edit: int = PER_EDIT) -> int:
+    """Edits within which a line of this length is repeated by one that is as
+    long or longer: one for each ``per_edit`` characters, at most ``edits``."""
+    return max(1, min(edits, length // per_edit))
 
 
 def _segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -35,31 +46,47 @@ def _segments(length: int, edits: int) -> list[tuple[int, int]]:
 
 
 @lru_cache(maxsize=10_000)
-def _probes(length: int, edits: int) -> tuple[tuple[int, int, int], ...]:
-    """Where a line of this length is cut for its keys: start, end, and a
-    number for the segment and line length that the piece may match."""
+def _probes(length: int, edits: int, per_edit: int, own: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where a line of this length is cut for its keys: starts, ends, and hashes
+    of the segment and line length that the piece may match. With ``own``, only
+    the line's own segments."""
     probes = set()
-    for shorter in range(edits + 1):
-        for i, (start, size) in enumerate(_segments(length - shorter, edits)):
-            # Before segment i at most i edits fit, after it at most edits - i.
-            low = max(0, start - i, start + shorter - (edits - i))
-            high = min(length - size, start + i, start + shorter + (edits - i))
-            probes.update((at, at + size, (length - shorter) * (edits + 1) + i) for at in range(low, high + 1))
-    return tuple(sorted(probes))
-
-
-def _signed(value: int) -> int:
-    return value - 2**64 if value >= 2**63 else value
-
-
-def segment_keys(line: str, edits: int = EDITS) -> set[int]:
-    """Keys under which a line meets all lines within ``edits``: those of its
+    for shorter in range(1 if own else edits + 1):
+        most = reach(length - shorter, edits, per_edit)
+        if shorter > most:
+            continue
+        for i, (start, size) in enumerate(_segments(length - shorter, most)):
+            # Before segment i at most i edits fit, after it at most most - i.
+            low = max(0, start - i, start + shorter - (most - i))
+            high = min(length - size, start + i, start + shorter + (most - i))
+            places = [start] if own else range(low, high + 1)
+            probes.update((at, at + size, (length - shorter) * (edits + 1) + i) for at in places)
+    starts, ends, numbers = np.array(sorted(probes), np.int64).reshape(-1, 3).T.copy()
+    return starts, ends, mixed(numbers.astype(np.uint64) * np.uint64(_BASE))
+
+
+@lru_cache(maxsize=8)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number modulo 2^64, and their inverses."""
+    of = lambda base: np.cumprod(np.full(1 << bits, base, np.uint64))
+    return of(_BASE), of(pow(_BASE, -1, 1 << 64))
+
+
+def segment_keys(line: str, edits: int = EDITS, per_edit: int = 1, own: bool = False, wanted: BitFilter | None = None) -> set[int]:
+    """Keys under which a line meets all lines within its reach: those of its
     own segments, and those of substrings that can be a segment of a line that
-    is equally long or up to ``edits`` shorter."""
-    return {_signed(xxh3_64_intdigest(line[start:end], seed)) for start, end, seed in _probes(len(line), edits)}
-
-
-def within(a: str, b: str, edits: int = EDITS) -> bool:
+    is equally long or shorter. With ``wanted``, only keys that it may hold."""
+    starts, ends, numbers = _probes(len(line), edits, per_edit, own)
+    up, down = _powers(max(10, len(line).bit_length()))
+    letters = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    # A piece's hash is a difference of prefix sums, shifted to where all pieces start.
+    sums = np.zeros(len(line) + 1, np.uint64)
+    np.cumsum(letters * up[: len(line)], out=sums[1:])
+    keys = mixed((sums[ends] - sums[starts]) * down[starts] ^ numbers)
+    return set((keys if wanted is None else keys[wanted.may_hold(keys)]).view(np.int64).tolist())
+
+
+def within(a: str, b: str, edits: int) -> bool:
     """Whether two lines are at most ``edits`` insertions, deletions and
     replacements apart. Columns of the distance matrix are bit vectors of
     vertical differences, over the rows within ``edits`` of the diagonal."""
@@ -90,20 +117,17 @@ def within(a: str, b: str, edits: int = EDITS) -> bool:
         shifted = flat >> 1
         up = (right_down | ~(shifted | right_up)) & mask
         down = shifted & right_up
+        if distance - up.bit_count() > edits:  # so is the whole column
+            return False
     return distance <= edits
 
 
-@F.pandas_udf(BooleanType())
-def _within(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([within(x, y) for x, y in zip(a, b)], dtype="bool")
-
-
 def _search(rows: dict[str, np.ndarray]) -> np.ndarray:
     """Pairs of different components whose lengths are near enough. Lines are
     taken by length, so each meets only a run of the others."""
     order = np.argsort(rows["length"], kind="stable")
-    ids, components, sides, lengths = (rows[c][order] for c in ("id", "component", "side", "length"))
-    ends, found = np.searchsorted(lengths, lengths + EDITS, "right"), [np.empty((0, 2), np.int64)]
+    ids, components, sides, lengths, reaches = (rows[c][order] for c in ("id", "component", "side", "length", "reach"))
+    ends, found = np.searchsorted(lengths, lengths + reaches, "right"), [np.empty((0, 2), np.int64)]
     for i, end in enumerate(ends):
         near = np.arange(i + 1, end)
         near = near[(components[near] != components[i]) & ((sides[near] != sides[i]) | (sides[i] == -1))]
@@ -111,6 +135,10 @@ def _search(rows: dict[str, np.ndarray]) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _signed(value: int) -> int:
+    return value - 2**64 if value >= 2**63 else value
+
+
 def _line_id(line: str) -> int:
     return _signed(xxh3_64_intdigest(line))
 
@@ -119,14 +147,33 @@ def _lines(text: bytes) -> list[str]:
     return str(text, "utf-8", "replace").split("\n")
 
 
-def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for key, text in zip(batch["key"], batch["text"]):
-            for number, line in enumerate(_lines(text)):
-                if line.strip():
-                    rows.append((key, number, _line_id(line), list(segment_keys(line)) if len(line) >= SHORTEST else []))
-        yield pd.DataFrame(rows, columns=["key", "line_no", "id", "blocks"])
+def _own_segments(docs: DataFrame, edits: int, per_edit: int) -> DataFrame:
+    """Keys of the segments of all lines."""
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            lines = {line for text in batch["text"] for line in _lines(text) if len(line) >= SHORTEST and line.strip()}
+            keys = set().union(*(segment_keys(line, edits, per_edit, own=True) for line in lines))
+            yield pd.DataFrame({"key": np.fromiter(keys, np.int64, len(keys))})
+
+    return docs.select(utf8().alias("text")).mapInPandas(rows, "key bigint")
+
+
+def _scanned(rows: DataFrame, edits: int, per_edit: int) -> DataFrame:
+    """Every line that is not blank, with the keys under which it may meet others."""
+    wanted = BitFilter(_own_segments(rows, edits, per_edit), "key", bits=27)
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for key, text in zip(batch["key"], batch["text"]):
+                for number, line in enumerate(_lines(text)):
+                    if line.strip():
+                        blocks = segment_keys(line, edits, per_edit, wanted=wanted) if len(line) >= SHORTEST else ()
+                        found.append((key, number, _line_id(line), list(blocks)))
+            yield pd.DataFrame(found, columns=["key", "line_no", "id", "blocks"])
+
+    return rows.select("key", utf8().alias("text")).mapInPandas(scan, "key bigint, line_no int, id bigint, blocks array<bigint>")
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -145,19 +192,20 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.join(wanted, "id", "left_semi").dropDuplicates(["id"])
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int = EDITS, per_edit: int = PER_EDIT) -> DataFrame:
     """doc_id, n_lines and repeated (numbers from 0 of the lines that repeat an
     earlier one) for every row of ``docs``.
 
-    Lines repeat each other if they are equal or, from 20 characters on, one
-    edit apart, directly or through others. The first stays: that of the
-    smallest doc_id (null last), then of the smallest number. Blank lines never
-    repeat; a null text has no line.
+    Lines repeat each other if they are equal or, from 20 characters on, few
+    edits apart, directly or through others: one for each ``per_edit``
+    characters of the shorter line, at least one and at most ``edits``. The
+    first stays: that of the smallest doc_id (null last), then of the smallest
+    number. Blank lines never repeat; a null text has no line.
     """
     spark = docs.sparkSession
     rows = docs.withColumn("key", F.xxhash64(F.col("doc_id").isNull(), F.col("doc_id").cast("bigint"), utf8()))
     path = work_dir(spark, "lines")
-    rows.select("key", utf8().alias("text")).mapInPandas(_scan, "key bigint, line_no int, id bigint, blocks array<bigint>").write.parquet(path)
+    _scanned(rows, edits, per_edit).write.parquet(path)
     lines = spark.read.parquet(path)
 
     keyed = lines.select("id", F.explode("blocks").alias("key"))
@@ -169,11 +217,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     _texts(docs, met.select("id").distinct()).write.parquet(path)
     texts = spark.read.parquet(path)
 
+    @F.pandas_udf(BooleanType())
+    def near(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([within(x, y, reach(min(len(x), len(y)), edits, per_edit)) for x, y in zip(a, b)], dtype="bool")
+
     def verify(pairs: DataFrame) -> DataFrame:
         side = lambda x: texts.select(F.col("id").alias(x), F.col("line").alias(f"line_{x}"))
-        return pairs.join(side("a"), "a").join(side("b"), "b").where(_within("line_a", "line_b")).select(pairs.columns)
+        return pairs.join(side("a"), "a").join(side("b"), "b").where(near("line_a", "line_b")).select(pairs.columns)
 
-    groups, _ = linked(met, texts.select("id", "length"), verify, _search)
+    reaches = F.greatest(F.lit(1), F.least(F.lit(edits), F.floor(F.col("length") / per_edit))).cast("int")
+    groups, _ = linked(met, texts.select("id", "length", reaches.alias("reach")), verify, _search)
     placed = lines.join(groups.withColumnRenamed("node", "id"), "id", "left")
     placed = placed.select("key", "line_no", F.coalesce("component", "id").alias("class"))
     ids = rows.select("key", "doc_id").distinct()
