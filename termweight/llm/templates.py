@@ -3,9 +3,10 @@ included.
 
 Texts are read as templates: numbers, measures and names become typed slots,
 other words stay. Runs of template words are joined by hash with those of the
-benchmark. A match counts if its slots are consistent, each value of the
-question standing for one and the same value in the text; so a question with
-other numbers or names is found, and a chance resemblance is not.
+benchmark. A match counts if most of its slots are consistent, each value of
+the question standing for one and the same value in the text; so a question with
+other numbers or names is found, and a chance resemblance is not. Some conflicts
+are allowed, as one value may play two roles in a question.
 """
 
 from __future__ import annotations
@@ -88,7 +89,7 @@ def template_windows(text: str, templates: Templates, width: int = WINDOW) -> tu
     return at, windows[at], slots, words
 
 
-_ROWS = "id bigint, width int, at int, n int, hash bigint, slots array<string>"
+_ROWS = "id bigint, width int, at int, n int, hash bigint, places array<int>, slots array<string>"
 
 
 def _windows(rows: DataFrame, widths: list[int], wanted: BitFilter | None = None) -> DataFrame:
@@ -111,16 +112,17 @@ def _windows(rows: DataFrame, widths: list[int], wanted: BitFilter | None = None
                         keep = np.flatnonzero(wanted.may_hold(codes))
                     for i in keep:
                         a = int(at[i])
-                        values = [words[j].strip(_MARKS).lower() for j in range(a, a + width) if slots[j]]
-                        out.append((key, width, a, len(at), int(codes[i].astype(np.int64)), values))
-            yield pd.DataFrame(out, columns=["id", "width", "at", "n", "hash", "slots"])
+                        places = [j for j in range(a, a + width) if slots[j]]
+                        values = [words[j].strip(_MARKS).lower() for j in places]
+                        out.append((key, width, a, len(at), int(codes[i].astype(np.int64)), places, values))
+            yield pd.DataFrame(out, columns=["id", "width", "at", "n", "hash", "places", "slots"])
 
     return rows.mapInPandas(found, _ROWS)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5) -> DataFrame:
     """key, item_id and covered for every document (key, text) that holds at
-    least ``coverage`` of an item's template windows, slots consistent.
+    least ``coverage`` of an item's template windows, most slots consistent.
 
     Items of fewer than ``WINDOW`` words are matched whole; items without a
     window of mostly plain words, and empty texts, match nothing.
@@ -134,9 +136,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = 0
     met = theirs.join(items.withColumnRenamed("id", "item_id"), ["width", "hash"])
     # Windows of one occurrence of an item lie at one distance from it.
     one = met.groupBy("key", "item_id", "n", (F.col("there") - F.col("at")).alias("distance")).agg(
-        F.collect_set("at").alias("at"), F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "values")))).alias("pairs")
+        F.collect_set("at").alias("at"), F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("places", "slots", "values")))).alias("pairs")
     )
-    consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["slots"])))
+    distinct = lambda of: F.size(F.array_distinct(F.transform("pairs", of)))
+    conflicts = distinct(lambda p: F.struct(p["slots"], p["values"])) - distinct(lambda p: p["slots"])
+    consistent = 2 * conflicts <= F.size("pairs")
     found = one.where(consistent).groupBy("key", "item_id", "n").agg(F.size(F.array_distinct(F.flatten(F.collect_set("at")))).alias("hit"))
     return found.select("key", "item_id", (F.col("hit") / F.col("n")).alias("covered")).where(F.col("covered") >= coverage)
 
