@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from termweight.llm.filters import BitFilter
 from termweight.llm.text import hashes, utf8, window_hashes
 
-WINDOW = 8
+WINDOW, RUN = 8, 13
 _WORD, _NUMBER, _NAME, _UNIT, _NONE = range(5)
 _SLOTS = np.array([0, 0x5DEECE66D1, 0x2545F49141, 0x1B873593F1, 0], np.uint64)
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~“”‘’«»„¿¡…–—"
@@ -114,7 +114,7 @@ def _windows(rows: DataFrame, widths: list[int], wanted: BitFilter | None = None
                         a = int(at[i])
                         places = [j for j in range(a, a + width) if slots[j]]
                         values = [words[j].strip(_MARKS).lower() for j in places]
-                        out.append((key, width, a, len(at), int(codes[i].astype(np.int64)), places, values))
+                        out.append((key, width, a, len(words), int(codes[i].astype(np.int64)), places, values))
             yield pd.DataFrame(out, columns=["id", "width", "at", "n", "hash", "places", "slots"])
 
     return rows.mapInPandas(found, _ROWS)
@@ -122,7 +122,8 @@ def _windows(rows: DataFrame, widths: list[int], wanted: BitFilter | None = None
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5) -> DataFrame:
     """key, item_id and covered for every document (key, text) that holds at
-    least ``coverage`` of an item's template windows, most slots consistent.
+    least ``coverage`` of an item's words in template windows, most slots
+    consistent, or ``RUN`` of its words in a row.
 
     Items of fewer than ``WINDOW`` words are matched whole; items without a
     window of mostly plain words, and empty texts, match nothing.
@@ -141,8 +142,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = 0
     distinct = lambda of: F.size(F.array_distinct(F.transform("pairs", of)))
     conflicts = distinct(lambda p: F.struct(p["slots"], p["values"])) - distinct(lambda p: p["slots"])
     consistent = 2 * conflicts <= F.size("pairs")
-    found = one.where(consistent).groupBy("key", "item_id", "n").agg(F.size(F.array_distinct(F.flatten(F.collect_set("at")))).alias("hit"))
-    return found.select("key", "item_id", (F.col("hit") / F.col("n")).alias("covered")).where(F.col("covered") >= coverage)
+    in_a_row = F.exists("at", lambda a: F.forall(F.sequence(a, a + (RUN - WINDOW)), lambda b: F.array_contains("at", b)))
+    words = F.flatten(F.transform("at", lambda a: F.sequence(a, a + F.least(F.col("n"), F.lit(WINDOW)) - 1)))
+    found = one.where(consistent).select("key", "item_id", "n", words.alias("words"), in_a_row.alias("in_a_row"))
+    found = found.groupBy("key", "item_id", "n").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("words")))).alias("hit"), F.max("in_a_row").alias("in_a_row")
+    )
+    covered = (F.col("hit") / F.col("n")).alias("covered")
+    return found.where((F.col("hit") >= coverage * F.col("n")) | F.col("in_a_row")).select("key", "item_id", covered)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
