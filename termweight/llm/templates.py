@@ -6,7 +6,8 @@ other words stay. Runs of template words are joined by hash with those of the
 benchmark. A match counts if most of its slots are consistent, each value of
 the question standing for one and the same value in the text; so a question with
 other numbers or names is found, and a chance resemblance is not. Some conflicts
-are allowed, as one value may play two roles in a question.
+are allowed, as one value may play two roles in a question. Runs made mostly of
+slots say too little as templates; they must be met word for word.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweight.llm.filters import BitFilter
-from termweight.llm.text import hashes, utf8, window_hashes
+from termweight.llm.text import hashes, mixed, utf8, window_hashes
 
 WINDOW, RUN = 8, 13
 _WORD, _NUMBER, _NAME, _UNIT, _NONE = range(5)
@@ -52,12 +53,13 @@ class Templates(dict):
             kind = _NAME
         else:
             kind = _WORD
-        code = int(hashes([bare.lower().encode()])[0]) & ~15 | kind << 1 | ends
+        code = int(hashes([(bare or word).lower().encode()])[0]) & ~15 | kind << 1 | ends
         self[word] = code
         return code
 
-    def read(self, text: str) -> tuple[np.ndarray, np.ndarray, list[str]]:
-        """Template hashes, slot flags and words of a text, without mere marks.
+    def read(self, text: str) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray, np.ndarray]:
+        """Template hashes, slot flags and words of a text, without mere marks;
+        then the hashes of the words themselves and of the marks before each.
 
         A capital at the start of a sentence makes no name, a unit is a slot
         after a number only.
@@ -70,23 +72,40 @@ class Templates(dict):
         real = np.flatnonzero(kinds != _NONE)
         starts = np.ones(len(words), bool)
         starts[1:] = codes[:-1] & np.uint64(1) == 1
+        marks = np.cumsum(np.where(kinds == _NONE, codes, np.uint64(0)), dtype=np.uint64)[real]
+        marks[1:] -= marks[:-1].copy()
         codes, kinds, starts = codes[real], kinds[real], starts[real]
         kinds[(kinds == _NAME) & starts] = _WORD
         after_number = np.zeros(len(kinds), bool)
         after_number[1:] = kinds[:-1] == _NUMBER
         kinds[(kinds == _UNIT) & ~after_number] = _WORD
         slots = kinds != _WORD
-        return np.where(slots, _SLOTS[kinds], codes & ~np.uint64(15)), slots, [words[i] for i in real]
+        return np.where(slots, _SLOTS[kinds], codes & ~np.uint64(15)), slots, [words[i] for i in real], codes & ~np.uint64(15), marks
 
 
-def template_windows(text: str, templates: Templates, width: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """Positions and hashes of the runs of ``width`` template words of which at
-    least half are plain words, with the slot flags and words of the text."""
-    codes, slots, words = templates.read(text)
-    windows = window_hashes(codes, width)
+def template_windows(read: tuple, width: int, spare: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions and hashes of the runs of ``width`` words of a text that was
+    read, and whether each is literal.
+
+    Runs of three words or more, at least half of them plain, are templates; all
+    others are literal, marks between the words included. With ``spare``, runs
+    with that many plain words too many are literal as well: whether a capital
+    makes a name depends on the words before the run.
+    """
+    codes, slots, _, literal, marks = read
+    if len(codes) < width:
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, bool)
     plain = np.cumsum(np.r_[0, ~slots])
-    at = np.flatnonzero(plain[width:] - plain[:-width] >= width / 2) if len(windows) else np.empty(0, np.int64)
-    return at, windows[at], slots, words
+    plain = plain[width:] - plain[:-width]
+    at = np.flatnonzero(plain >= width / 2) if width > 2 else np.empty(0, np.int64)
+    exact = np.flatnonzero(plain - spare < width / 2) if width > 2 else np.arange(len(plain))
+    found = window_hashes(codes, width)[at]
+    if len(exact):
+        words = literal[exact]
+        for k in range(1, width):
+            words = mixed(words + literal[exact + k] + mixed(marks[exact + k]))
+        found = np.r_[found, words]
+    return np.r_[at, exact], found, np.arange(len(found)) >= len(at)
 
 
 _ROWS = "id bigint, width int, at int, n int, hash bigint, places array<int>, slots array<string>"
@@ -101,9 +120,10 @@ def _windows(rows: DataFrame, widths: list[int], wanted: BitFilter | None = None
         for batch in batches:
             out = []
             for key, raw in zip(batch["id"], batch["text"]):
-                text = str(raw, "utf-8", "replace")
+                read = templates.read(str(raw, "utf-8", "replace"))
+                _, slots, words, _, _ = read
                 for width in widths:
-                    at, codes, slots, words = template_windows(text, templates, width)
+                    at, codes, literal = template_windows(read, width, spare=int(wanted is not None))
                     if wanted is None:
                         if width != min(WINDOW, len(words)):
                             continue
@@ -112,7 +132,7 @@ def _windows(rows: DataFrame, widths: list[int], wanted: BitFilter | None = None
                         keep = np.flatnonzero(wanted.may_hold(codes))
                     for i in keep:
                         a = int(at[i])
-                        places = [j for j in range(a, a + width) if slots[j]]
+                        places = [] if literal[i] else [j for j in range(a, a + width) if slots[j]]
                         values = [words[j].strip(_MARKS).lower() for j in places]
                         out.append((key, width, a, len(words), int(codes[i].astype(np.int64)), places, values))
             yield pd.DataFrame(out, columns=["id", "width", "at", "n", "hash", "places", "slots"])
@@ -125,10 +145,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = 0
     least ``coverage`` of an item's words in template windows, most slots
     consistent, or ``RUN`` of its words in a row.
 
-    Items of fewer than ``WINDOW`` words are matched whole; items without a
-    window of mostly plain words, and empty texts, match nothing.
+    Items of fewer than ``WINDOW`` words are matched whole, those of one or two
+    words and windows of mostly numbers, names and units word for word. Empty
+    texts match nothing.
     """
-    items = _windows(benchmark.select(F.col("item_id").cast("bigint").alias("id"), utf8().alias("text")), list(range(3, WINDOW + 1)))
+    items = _windows(benchmark.select(F.col("item_id").cast("bigint").alias("id"), utf8().alias("text")), list(range(1, WINDOW + 1)))
     items = items.checkpoint()
     widths = sorted(r["width"] for r in items.select("width").distinct().collect())
     texts = docs.select(F.col("key").alias("id"), utf8().alias("text"))
