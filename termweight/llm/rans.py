@@ -125,7 +125,9 @@ def decode(segment: dict, first: int = 0, last: int | None = None) -> np.ndarray
 class WordIds:
     """Token ids of texts by a tokenizer that drops white space, so that a
     text's ids are those of its words in turn and each word is encoded once.
-    The memory of words is bounded; it only saves time."""
+    Words count in lower case, as the tokenizer sees them, but for those that may
+    hold a special string, which it looks for first. The memory of words is
+    bounded; it only saves time."""
 
     def __init__(self, path: str, most: int = 1_000_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -136,7 +138,7 @@ class WordIds:
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         if len(self.known) > self.most:
             self.known.clear()
-        split = [text.lower().split() for text in texts]
+        split = [text.lower().split() if b"<|" not in text else [w if b"<|" in w else w.lower() for w in text.split()] for text in texts]
         new = list({w for words in split for w in words if w not in self.known})
         plain = [w for w in new if w.isalpha()]
         tokenize = self.tokenizer.model.tokenize
