@@ -6,12 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termweight.llm import (
+    filter_audit,
     hpy_model,
     line_dedup,
     mixing,
     ngram_join,
     rans,
     secrets,
+    simhash,
     spotsigs,
     templates,
     token_counts,
@@ -71,3 +73,14 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token files of all documents, and the index read back from them."""
     return rans.token_files(_table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    counts = filter_audit.failure_counts(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return filter_audit.filter_interactions(counts)
+
+
+def near_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of documents whose SimHash fingerprints differ in few bits."""
+    return simhash.near_copy_report(_table(spark, tables_dir, "documents"))
