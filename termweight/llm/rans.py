@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,10 +24,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from termweight.llm.text import utf8
+from termweight.llm.token_counts import byte_letters
 from termweight.session import work_dir
 
 _LOW = np.uint64(1 << 31)  # states stay in [2^31, 2^63) and give off 32 bits at a time
 _WORD = np.uint64(32)
+_MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -122,33 +125,43 @@ def decode(segment: dict, first: int = 0, last: int | None = None) -> np.ndarray
     return ids
 
 
-class WordIds:
-    """Token ids of texts by a tokenizer that drops white space, so that a
-    text's ids are those of its words in turn and each word is encoded once.
-    Words count in lower case, as the tokenizer sees them, but for those that may
-    hold a special string, which it looks for first. The memory of words is
-    bounded; it only saves time."""
+class WordIds(dict):
+    """Token ids of words, as bytes, by a tokenizer that drops white space, so
+    that a text's ids are those of its words in turn and each word is encoded
+    once. Words count in lower case, as the tokenizer sees them, but for those
+    that may hold a special string, which it looks for first. The memory of
+    words is bounded; it only saves time."""
 
     def __init__(self, path: str, most: int = 1_000_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, np.ndarray] = {}
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
         self.most = most
 
+    def __missing__(self, word: bytes) -> bytes:
+        if word.isalpha():  # letters of ASCII only are a single piece
+            found = self._piece(word.lower().decode())
+        elif (bare := word.rstrip(_MARKS))[-1:].isalnum() and bare != word and b"<|" not in word:
+            found = self[bare] + self[word[len(bare) :]]  # marks after a letter or digit are a piece of their own
+        else:
+            text = str(word, "utf-8", "replace")
+            letters = text.rstrip(_MARKS.decode())
+            if letters.isalpha() and max(letters) < "\u0130" and b"<|" not in word:  # no normalization changes these
+                found = self._piece(letters.lower().encode().decode("latin-1").translate(self.letters))
+                found += self[word[len(letters.encode()) :]] if letters != text else b""
+            else:
+                found = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self[word] = found
+        return found
+
+    def _piece(self, letters: str) -> bytes:
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
+
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        if len(self.known) > self.most:
-            self.known.clear()
-        split = [text.lower().split() if b"<|" not in text else [w if b"<|" in w else w.lower() for w in text.split()] for text in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        plain = [w for w in new if w.isalpha()]
-        tokenize = self.tokenizer.model.tokenize
-        for word in plain:  # letters of ASCII only are a single pre-token
-            self.known[word] = np.array([t.id for t in tokenize(word.decode())], np.uint32).tobytes()
-        others = [w for w in new if not w.isalpha()]
-        encoded = self.tokenizer.encode_batch_fast([str(w, "utf-8", "replace") for w in others], add_special_tokens=False)
-        for word, encoding in zip(others, encoded):
-            self.known[word] = np.array(encoding.ids, np.uint32).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32) for words in split]
+        if len(self) > self.most:
+            self.clear()
+        split = (text.lower().split() if b"<|" not in text else [w if b"<|" in w else w.lower() for w in text.split()] for text in texts)
+        return [np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint32) for words in split]
 
 
 @lru_cache(maxsize=2)
