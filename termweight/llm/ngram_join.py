@@ -140,8 +140,15 @@ def _set_id(members: np.ndarray) -> int | None:
     return int((mixed(members).sum(dtype=np.uint64) ^ np.uint64(len(members))).view(np.int64)) if len(members) else None
 
 
-def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _slices(batches: Iterator[pd.DataFrame], rows: int = 256) -> Iterator[pd.DataFrame]:
+    """Shingle sets are several times as large as their texts, so few are held at a time."""
     for batch in batches:
+        for i in range(0, len(batch), rows):
+            yield batch.iloc[i : i + rows]
+
+
+def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in _slices(batches):
         sets = [shingles(text) for text in batch["text"]]
         yield pd.DataFrame(
             {
@@ -156,10 +163,10 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """id, counts and members (the sorted set) of the rows in ``wanted`` (id, key)."""
-    keys = BitFilter(wanted, "key")
+    keys = BitFilter.sized(wanted, "key")
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _slices(batches):
             batch = batch[keys.may_hold(batch["key"].to_numpy())]
             sets = [shingles(text) for text in batch["text"]]
             counts = [_packed(group_counts(s)) for s in sets]
