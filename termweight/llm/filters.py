@@ -1,9 +1,9 @@
-"""A filter of fixed size ahead of a join.
+"""A small filter ahead of a join.
 
 Before rows are moved to be joined by a 64-bit hash, most of those without a
-partner can be dropped where they are read. The filter is one bit per hash
-bucket, however many hashes there are: with very many it lets more rows pass,
-and the join after it stays exact.
+partner can be dropped where they are read. The filter has a few bits for each
+hash, up to a size that still fits everywhere: beyond it more rows pass, and the
+join after it stays exact.
 """
 
 from __future__ import annotations
@@ -24,6 +24,11 @@ class BitFilter:
         found = rows.where(F.col(column).isNotNull()).groupBy(word.alias("at")).agg(F.bit_or(bit).alias("word")).toArrow()
         self.words[found["at"].to_numpy()] = found["word"].to_numpy()
 
+    @classmethod
+    def sized(cls, rows: DataFrame, column: str) -> BitFilter:
+        """A filter of 8 to 16 bits for each row, and 2^28 (32 MB) at most."""
+        return cls(rows, column, min(28, max(20, (8 * rows.count()).bit_length())))
+
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         hashes = hashes.astype(np.int64)
         return self.words[(hashes >> 6) & (len(self.words) - 1)] >> (hashes & 63) & 1 == 1

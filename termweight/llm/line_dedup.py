@@ -2,9 +2,10 @@
 
 An edit join by segments: a line is split into one segment more than the edits
 allowed, so at least one of them stands unchanged in any line within reach.
-Each line is indexed by its segments and probes those of lines of similar
-length with its own substrings at the few places where they can match. Lines
-that meet are verified by a bit-parallel edit distance over a narrow band.
+Segments have one size for a whole range of lengths and are counted from the
+nearer end of the line, so a line probes those of all lines of similar length
+with few of its own substrings. Lines that meet are verified by a bit-parallel
+edit distance over a narrow band.
 
 The edits allowed grow with the line, so that a long line with another word or
 year in it still counts as a repetition and a short one with another meaning
@@ -13,12 +14,14 @@ does not.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 from xxhash import xxh3_64_intdigest
@@ -38,29 +41,39 @@ def reach(length: int, edits: int = EDITS, per_edit: int = PER_EDIT) -> int:
     return max(1, min(edits, length // per_edit))
 
 
-def _segments(length: int, edits: int) -> list[tuple[int, int]]:
-    """Start and size of ``edits`` + 1 segments of nearly equal size."""
-    size, longer = divmod(length, edits + 1)
-    sizes = [size + (i > edits - longer) for i in range(edits + 1)]
-    return [(sum(sizes[:i]), n) for i, n in enumerate(sizes)]
+@lru_cache(maxsize=8)
+def _ranges(edits: int, per_edit: int) -> list[int]:
+    """Where ranges of lengths begin whose lines have the same reach and size of segments."""
+    lows = sorted({1, *(i * per_edit for i in range(1, edits + 1))})
+    while lows[-1] < 2**31:
+        lows.append(max(lows[-1] + 1, lows[-1] * 5 // 4))
+    return lows
 
 
-@lru_cache(maxsize=10_000)
+@lru_cache(maxsize=20_000)
 def _probes(length: int, edits: int, per_edit: int, own: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where a line of this length is cut for its keys: starts, ends, and hashes
-    of the segment and line length that the piece may match. With ``own``, only
-    the line's own segments."""
-    probes = set()
-    for shorter in range(1 if own else edits + 1):
-        most = reach(length - shorter, edits, per_edit)
-        if shorter > most:
+    of the segment that the piece may match. With ``own``, only the line's own
+    segments.
+
+    Of one segment more than the edits, some segment i is whole with exactly i
+    edits before it. So it has moved by at most i, and seen from the other end by
+    no more than the edits that are left.
+    """
+    lows, probes = _ranges(edits, per_edit), set()
+    last = bisect_right(lows, length) - 1
+    for at in range(last, last - 1 if own else -1, -1):
+        longest, most = lows[at + 1] - 1, reach(lows[at], edits, per_edit)
+        if longest < length - edits:
+            break
+        if longest < length - most:
             continue
-        for i, (start, size) in enumerate(_segments(length - shorter, most)):
-            # Before segment i at most i edits fit, after it at most most - i.
-            low = max(0, start - i, start + shorter - (most - i))
-            high = min(length - size, start + i, start + shorter + (most - i))
-            places = [start] if own else range(low, high + 1)
-            probes.update((at, at + size, (length - shorter) * (edits + 1) + i) for at in places)
+        size = lows[at] // (most + 1)
+        for i in range(most + 1):
+            moves = min(i, most - i)
+            start = i * size if 2 * i <= most else length - (most - i + 1) * size
+            for place in [start] if own else range(max(0, start - moves), min(length - size, start + moves) + 1):
+                probes.add((place, place + size, lows[at] * (edits + 1) + i))
     starts, ends, numbers = np.array(sorted(probes), np.int64).reshape(-1, 3).T.copy()
     return starts, ends, mixed(numbers.astype(np.uint64) * np.uint64(_BASE))
 
@@ -72,18 +85,31 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return of(_BASE), of(pow(_BASE, -1, 1 << 64))
 
 
-def segment_keys(line: str, edits: int = EDITS, per_edit: int = 1, own: bool = False, wanted: BitFilter | None = None) -> set[int]:
-    """Keys under which a line meets all lines within its reach: those of its
-    own segments, and those of substrings that can be a segment of a line that
-    is equally long or shorter. With ``wanted``, only keys that it may hold."""
-    starts, ends, numbers = _probes(len(line), edits, per_edit, own)
-    up, down = _powers(max(10, len(line).bit_length()))
-    letters = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+def segment_keys(
+    lines: list[str], edits: int = EDITS, per_edit: int = PER_EDIT, own: bool = False, wanted: BitFilter | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Keys under which lines meet all lines within their reach, and the number
+    of the line that each belongs to: those of the line's own segments, and those
+    of substrings that can be a segment of a line that is equally long or
+    shorter. With ``wanted``, only keys that it may hold."""
+    if not lines:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    letters = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    up, down = _powers(max(16, len(letters).bit_length()))
     # A piece's hash is a difference of prefix sums, shifted to where all pieces start.
-    sums = np.zeros(len(line) + 1, np.uint64)
-    np.cumsum(letters * up[: len(line)], out=sums[1:])
-    keys = mixed((sums[ends] - sums[starts]) * down[starts] ^ numbers)
-    return set((keys if wanted is None else keys[wanted.may_hold(keys)]).view(np.int64).tolist())
+    sums = np.zeros(len(letters) + 1, np.uint64)
+    np.cumsum(letters * up[: len(letters)], out=sums[1:])
+    cuts = [_probes(length, edits, per_edit, own) for length in lengths.tolist()]
+    owner = np.repeat(np.arange(len(lines)), [len(starts) for starts, *_ in cuts])
+    begins = (np.cumsum(lengths) - lengths)[owner]
+    starts, ends, numbers = (np.concatenate(part) for part in zip(*cuts))
+    starts, ends = starts + begins, ends + begins
+    keys = mixed((sums[ends] - sums[starts]) * down[starts] ^ numbers).view(np.int64)
+    if wanted is not None:
+        held = wanted.may_hold(keys)
+        keys, owner = keys[held], owner[held]
+    return keys, owner
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -135,66 +161,87 @@ def _search(rows: dict[str, np.ndarray]) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _signed(value: int) -> int:
-    return value - 2**64 if value >= 2**63 else value
+def _lines(text: bytes) -> list[str]:
+    return str(text, "utf-8", "replace").split("\n")
 
 
-def _line_id(line: str) -> int:
-    return _signed(xxh3_64_intdigest(line))
+def _row_key() -> Column:
+    return F.xxhash64(F.col("doc_id").isNull(), F.col("doc_id").cast("bigint"), utf8())
 
 
-def _lines(text: bytes) -> list[str]:
-    return str(text, "utf-8", "replace").split("\n")
+def _slices(texts: pa.Array) -> Iterator[tuple[int, list[list[str]]]]:
+    """The lines of successive texts, about a million characters at a time, and
+    the place of the first text."""
+    first, held, size = 0, [], 0
+    for place, scalar in enumerate(texts):
+        text = scalar.as_py()
+        held.append(_lines(text))
+        size += len(text)
+        if size >= 1_000_000:
+            yield first, held
+            first, held, size = place + 1, [], 0
+    if held:
+        yield first, held
 
 
 def _own_segments(docs: DataFrame, edits: int, per_edit: int) -> DataFrame:
     """Keys of the segments of all lines."""
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = {line for text in batch["text"] for line in _lines(text) if len(line) >= SHORTEST and line.strip()}
-            keys = set().union(*(segment_keys(line, edits, per_edit, own=True) for line in lines))
-            yield pd.DataFrame({"key": np.fromiter(keys, np.int64, len(keys))})
+            for _, texts in _slices(batch["text"]):
+                lines = {line for text in texts for line in text if len(line) >= SHORTEST and not line.isspace()}
+                keys, _ = segment_keys(list(lines), edits, per_edit, own=True)
+                yield pa.record_batch([pa.array(np.unique(keys))], ["key"])
 
-    return docs.select(utf8().alias("text")).mapInPandas(rows, "key bigint")
+    return docs.select(utf8().alias("text")).mapInArrow(rows, "key bigint")
 
 
 def _scanned(rows: DataFrame, edits: int, per_edit: int) -> DataFrame:
     """Every line that is not blank, with the keys under which it may meet others."""
-    wanted = BitFilter(_own_segments(rows, edits, per_edit), "key", bits=27)
+    path = work_dir(rows.sparkSession, "segments")
+    _own_segments(rows, edits, per_edit).write.parquet(path)
+    wanted = BitFilter.sized(rows.sparkSession.read.parquet(path), "key")
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for key, text in zip(batch["key"], batch["text"]):
-                for number, line in enumerate(_lines(text)):
-                    if line.strip():
-                        blocks = segment_keys(line, edits, per_edit, wanted=wanted) if len(line) >= SHORTEST else ()
-                        found.append((key, number, _line_id(line), list(blocks)))
-            yield pd.DataFrame(found, columns=["key", "line_no", "id", "blocks"])
-
-    return rows.select("key", utf8().alias("text")).mapInPandas(scan, "key bigint, line_no int, id bigint, blocks array<bigint>")
+            keys = batch["key"].to_numpy()
+            for first, texts in _slices(batch["text"]):
+                places = [(i, n) for i, text in enumerate(texts) for n, line in enumerate(text) if line and not line.isspace()]
+                lines = [texts[i][n] for i, n in places]
+                own, numbers = np.array(places, np.int64).reshape(-1, 2).T
+                long = np.flatnonzero(np.fromiter(map(len, lines), np.int64, len(lines)) >= SHORTEST)
+                found, owner = segment_keys([lines[i] for i in long.tolist()], edits, per_edit, wanted=wanted)
+                ends = np.cumsum(np.bincount(long[owner], minlength=len(lines)))
+                blocks = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(found))
+                ids = np.fromiter(map(xxh3_64_intdigest, lines), np.uint64, len(lines)).view(np.int64)
+                columns = [pa.array(keys[first + own]), pa.array(numbers.astype(np.int32)), pa.array(ids), blocks]
+                yield pa.record_batch(columns, ["key", "line_no", "id", "blocks"])
+
+    return rows.select("key", utf8().alias("text")).mapInArrow(scan, "key bigint, line_no int, id bigint, blocks array<bigint>")
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """id, line and length of the lines in ``wanted`` (id)."""
-    ids = BitFilter(wanted, "id")
+    ids = BitFilter.sized(wanted, "id")
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = list({line for text in batch["text"] for line in _lines(text) if len(line) >= SHORTEST})
-            own = np.fromiter(map(_line_id, lines), np.int64, len(lines))
-            at = np.flatnonzero(ids.may_hold(own))
-            found = pd.Series([lines[i] for i in at], dtype=object)
-            yield pd.DataFrame({"id": own[at], "line": found, "length": found.map(len).astype("int32")})
-
-    found = docs.select(utf8().alias("text")).mapInPandas(rows, "id bigint, line string, length int")
+            for _, texts in _slices(batch["text"]):
+                lines = list({line for text in texts for line in text if len(line) >= SHORTEST})
+                own = np.fromiter(map(xxh3_64_intdigest, lines), np.uint64, len(lines)).view(np.int64)
+                at = np.flatnonzero(ids.may_hold(own))
+                found = [lines[i] for i in at.tolist()]
+                sizes = np.fromiter(map(len, found), np.int32, len(found))
+                yield pa.record_batch([pa.array(own[at]), pa.array(found, pa.string()), pa.array(sizes)], ["id", "line", "length"])
+
+    found = docs.select(utf8().alias("text")).mapInArrow(rows, "id bigint, line string, length int")
     return found.join(wanted, "id", "left_semi").dropDuplicates(["id"])
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, per_edit: int = PER_EDIT) -> DataFrame:
-    """doc_id, n_lines and repeated (numbers from 0 of the lines that repeat an
-    earlier one) for every row of ``docs``.
+    """doc_id, n_lines, repeated (numbers from 0 of the lines that repeat an
+    earlier one) and row_key (a hash of id and text) for every row of ``docs``.
 
     Lines repeat each other if they are equal or, from 20 characters on, few
     edits apart, directly or through others: one for each ``per_edit``
@@ -203,7 +250,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, per_edit: int = PER_EDIT
     number. Blank lines never repeat; a null text has no line.
     """
     spark = docs.sparkSession
-    rows = docs.withColumn("key", F.xxhash64(F.col("doc_id").isNull(), F.col("doc_id").cast("bigint"), utf8()))
+    rows = docs.select("doc_id", "text", _row_key().alias("key"))
     path = work_dir(spark, "lines")
     _scanned(rows, edits, per_edit).write.parquet(path)
     lines = spark.read.parquet(path)
@@ -238,14 +285,15 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, per_edit: int = PER_EDIT
     repeated = again.groupBy("key").agg(F.array_sort(F.collect_set("line_no")).alias("repeated"))
     n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit(""))) + 1)
     found = rows.select("key", "doc_id", n_lines.cast("int").alias("n_lines")).join(repeated, "key", "left")
-    return found.select("doc_id", "n_lines", F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated"))
+    numbers = F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated")
+    return found.select("doc_id", "n_lines", numbers, F.col("key").alias("row_key"))
 
 
 def without_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
-    """``docs`` with the lines numbered in ``repeated`` (doc_id, repeated) taken
-    out of their texts, other columns unchanged."""
-    numbers = repeated.where(F.size("repeated") > 0).select("doc_id", "repeated")
-    whole = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id").join(numbers, "doc_id", "left")
+    """``docs`` with the lines that ``repeated_lines`` found in them taken out of
+    their texts, other columns unchanged."""
+    numbers = repeated.where(F.size("repeated") > 0).select("row_key", "repeated").dropDuplicates(["row_key"])
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), _row_key().alias("row_key")).join(numbers, "row_key", "left")
     kept = F.filter(F.split(F.col("doc.text"), "\n"), lambda line, i: ~F.array_contains(F.coalesce("repeated", F.array().cast("array<int>")), i))
     text = F.when(F.col("repeated").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
     return whole.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
