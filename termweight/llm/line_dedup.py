@@ -148,15 +148,27 @@ def within(a: str, b: str, edits: int) -> bool:
     return distance <= edits
 
 
+def letter_counts(lines: list[str]) -> np.ndarray:
+    """A row for each line: how many of its letters fall into each of 32 groups."""
+    letters = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64) % 32
+    owner = np.repeat(np.arange(len(lines)), np.fromiter(map(len, lines), np.int64, len(lines)))
+    counts = np.bincount(32 * owner + letters, minlength=32 * len(lines)).reshape(-1, 32)
+    return np.minimum(counts, 2**15 - 1).astype("<i2")
+
+
 def _search(rows: dict[str, np.ndarray]) -> np.ndarray:
-    """Pairs of different components whose lengths are near enough. Lines are
-    taken by length, so each meets only a run of the others."""
+    """Pairs of different components whose lengths and letters are near enough.
+    Lines are taken by length, so each meets only a run of the others, and an
+    edit adds one letter at most and takes one away."""
     order = np.argsort(rows["length"], kind="stable")
     ids, components, sides, lengths, reaches = (rows[c][order] for c in ("id", "component", "side", "length", "reach"))
+    counts = np.frombuffer(b"".join(rows["letters"][order]), "<i2").reshape(-1, 32)
     ends, found = np.searchsorted(lengths, lengths + reaches, "right"), [np.empty((0, 2), np.int64)]
     for i, end in enumerate(ends):
         near = np.arange(i + 1, end)
         near = near[(components[near] != components[i]) & ((sides[near] != sides[i]) | (sides[i] == -1))]
+        more = np.maximum(counts[near] - counts[i], 0).sum(axis=1)
+        near = near[(more <= reaches[i]) & (more - (lengths[near] - lengths[i]) <= reaches[i])]
         found.append(np.stack((np.full(len(near), ids[i]), ids[near]), axis=1))
     return np.concatenate(found)
 
@@ -222,7 +234,7 @@ def _scanned(rows: DataFrame, edits: int, per_edit: int) -> DataFrame:
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """id, line and length of the lines in ``wanted`` (id)."""
+    """id, line, length and letters of the lines in ``wanted`` (id)."""
     ids = BitFilter.sized(wanted, "id")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,9 +245,11 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 at = np.flatnonzero(ids.may_hold(own))
                 found = [lines[i] for i in at.tolist()]
                 sizes = np.fromiter(map(len, found), np.int32, len(found))
-                yield pa.record_batch([pa.array(own[at]), pa.array(found, pa.string()), pa.array(sizes)], ["id", "line", "length"])
+                letters = pa.array([row.tobytes() for row in letter_counts(found)], pa.binary())
+                columns = [pa.array(own[at]), pa.array(found, pa.string()), pa.array(sizes), letters]
+                yield pa.record_batch(columns, ["id", "line", "length", "letters"])
 
-    found = docs.select(utf8().alias("text")).mapInArrow(rows, "id bigint, line string, length int")
+    found = docs.select(utf8().alias("text")).mapInArrow(rows, "id bigint, line string, length int, letters binary")
     return found.join(wanted, "id", "left_semi").dropDuplicates(["id"])
 
 
@@ -273,7 +287,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, per_edit: int = PER_EDIT
         return pairs.join(side("a"), "a").join(side("b"), "b").where(near("line_a", "line_b")).select(pairs.columns)
 
     reaches = F.greatest(F.lit(1), F.least(F.lit(edits), F.floor(F.col("length") / per_edit))).cast("int")
-    groups, _ = linked(met, texts.select("id", "length", reaches.alias("reach")), verify, _search)
+    groups, _ = linked(met, texts.select("id", "length", "letters", reaches.alias("reach")), verify, _search)
     placed = lines.join(groups.withColumnRenamed("node", "id"), "id", "left")
     placed = placed.select("key", "line_no", F.coalesce("component", "id").alias("class"))
     ids = rows.select("key", "doc_id").distinct()
