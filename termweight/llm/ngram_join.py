@@ -24,7 +24,7 @@ from pyspark.sql.types import BooleanType
 
 from termweight.llm.filters import BitFilter
 from termweight.llm.linking import linked
-from termweight.llm.text import mixed, shingles, utf8
+from termweight.llm.text import few_at_a_time, mixed, shingles, utf8
 from termweight.session import work_dir
 
 GROUPS, KEYS, ROWS = 1024, 32, 3
@@ -140,15 +140,8 @@ def _set_id(members: np.ndarray) -> int | None:
     return int((mixed(members).sum(dtype=np.uint64) ^ np.uint64(len(members))).view(np.int64)) if len(members) else None
 
 
-def _slices(batches: Iterator[pd.DataFrame], rows: int = 256) -> Iterator[pd.DataFrame]:
-    """Shingle sets are several times as large as their texts, so few are held at a time."""
-    for batch in batches:
-        for i in range(0, len(batch), rows):
-            yield batch.iloc[i : i + rows]
-
-
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in _slices(batches):
+    for batch in few_at_a_time(batches):
         sets = [shingles(text) for text in batch["text"]]
         yield pd.DataFrame(
             {
@@ -166,7 +159,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     keys = BitFilter.sized(wanted, "key")
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _slices(batches):
+        for batch in few_at_a_time(batches):
             batch = batch[keys.may_hold(batch["key"].to_numpy())]
             sets = [shingles(text) for text in batch["text"]]
             counts = [_packed(group_counts(s)) for s in sets]

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from termweight.llm.text import utf8
+from termweight.llm.text import few_at_a_time, utf8
 from termweight.session import checkpoint_root, work_dir
 
 SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch tu toi te ton vous votre tú usted vosotros ustedes".encode().split())
@@ -62,7 +62,7 @@ class Lexicon:
 
     def weight(self, word: bytes) -> float:
         if (found := self.known.get(word)) is None:
-            if len(self.known) > 500_000:  # only saves time
+            if len(self.known) > 100_000:  # only saves time
                 self.known.clear()
             found = self.known[word] = max(0.0, *(self.weights.get(form, 0.0) for form in forms(word)))
         return found
@@ -106,7 +106,7 @@ def features(text: bytes, lexicon: Lexicon) -> list[float]:
 
 def _form_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """How many different words of toxic and other texts have each form."""
-    for batch in batches:
+    for batch in few_at_a_time(batches):
         counts: dict[tuple[int, int], Counter] = defaultdict(Counter)
         for text, toxic, fold in zip(batch["text"], batch["toxic"], batch["fold"]):
             counts[fold, int(toxic)].update([form for word in set(_plain_words(text.lower())) for form in forms(word)])
