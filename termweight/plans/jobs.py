@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweight.operators import audits as A
+from termweight.operators import bursts as B
+from termweight.operators import changes as CH
 from termweight.operators import clusters as CL
 from termweight.operators import counts as C
 from termweight.operators import phrases as PH
@@ -22,6 +24,7 @@ from termweight.operators import profiles as P
 from termweight.operators import ranking as R
 from termweight.operators import scoring as S
 from termweight.operators import search as SE
+from termweight.operators import sections as SC
 from termweight.operators import sketches as SK
 from termweight.operators import summaries as SU
 from termweight.operators import tokens as T
@@ -475,6 +478,27 @@ def document_summaries(spark: SparkSession, tables_dir: str, k: int = 3, min_tok
     return SU.document_summaries(corpus, _stopwords(spark, tables_dir), _scores(spark, tables_dir), k, min_tokens)
 
 
+def word_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a word is suddenly common, by the days of the files."""
+    corpus = TB.corpus_scan(_lines(spark, tables_dir), ("file_modified_at",))
+    corpus = corpus.select("doc_id", A.utc_date(F.col("file_modified_at")).alias("day"), "text")
+    days = corpus.groupBy("day").agg(F.count_distinct("doc_id").alias("d"))
+    kept = T.kept_tokens(corpus, _stopwords(spark, tables_dir)).select("word", "day", "doc_id").distinct()
+    return B.word_bursts(kept.groupBy("word", "day").agg(F.count(F.lit(1)).alias("r")), days)
+
+
+def subject_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sections of every document, cut where its subject changes."""
+    docs = TB.read_table(spark, tables_dir, "documents")
+    return SC.subject_sections(docs, _stopwords(spark, tables_dir))
+
+
+def copy_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines in which near copies differ from the first document of their group."""
+    groups = near_duplicate_components(spark, tables_dir).select("doc_id", "component")
+    return CH.copy_changes(_corpus(spark, tables_dir), groups)
+
+
 def document_clusters(spark: SparkSession, tables_dir: str, k: int = 16) -> DataFrame:
     """All documents in ``k`` groups by subject, found without labels."""
     return CL.document_clusters(V.unit_weights(_scores(spark, tables_dir)), k)

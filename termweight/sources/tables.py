@@ -14,6 +14,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termweight.operators.joins import broadcast_if_small
+from termweight.session import work_dir
+
 BOM = "\ufeff"  # the UTF-8 byte order mark, U+FEFF
 
 
@@ -64,26 +67,23 @@ def drop_repeated_lines(lines: DataFrame) -> DataFrame:
     """One row per line_id of a batch of lines whose copies are identical.
 
     For lines read straight from files, an aggregation over ids alone finds
-    those delivered more than once and the copy to keep, the one at the
-    smallest (file, row) position; the other copies are dropped by a join with
-    that table, which adaptive execution broadcasts when it is small. Input
-    without file positions is de-duplicated by a shuffle on line_id.
+    those delivered more than once and the copy to keep. It is written to the
+    session's shared folder, so its size is known before the other copies are
+    dropped: up to a million ids go to all executors and no text
+    moves. Input without file positions is de-duplicated by a shuffle on line_id.
     """
     try:
-        position = F.struct(
-            F.xxhash64(F.col("_metadata.file_path")).alias("file"), F.col("_metadata.row_index").alias("row")
-        )
-        placed = lines.withColumn("_pos", position)
+        place = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+        placed = lines.withColumn("_place", place)
     except AnalysisException:
         return lines.dropDuplicates(["line_id"])
-    repeated = (
-        placed.groupBy("line_id")
-        .agg(F.count(F.lit(1)).alias("_copies"), F.min("_pos").alias("_keep"))
-        .where(F.col("_copies") > 1)
-        .select("line_id", "_keep")
-    )
+    copies = placed.groupBy("line_id").agg(F.count(F.lit(1)).alias("_copies"), F.min("_place").alias("_keep"))
+    path = work_dir(lines.sparkSession, "repeated-lines")
+    repeated = copies.where("_copies > 1").select("line_id", "_keep")
+    repeated.write.parquet(path)
+    repeated = broadcast_if_small(lines.sparkSession.read.schema(repeated.schema).parquet(path))
     joined = placed.join(repeated, on="line_id", how="left")
-    return joined.where(F.col("_keep").isNull() | (F.col("_pos") == F.col("_keep"))).select(*lines.columns)
+    return joined.where(F.col("_keep").isNull() | (F.col("_place") == F.col("_keep"))).select(*lines.columns)
 
 
 def stopword_scan(stopword_lines: DataFrame) -> DataFrame:
