@@ -132,7 +132,7 @@ class WordIds(dict):
     that may hold a special string, which it looks for first. The memory of
     words is bounded; it only saves time."""
 
-    def __init__(self, path: str, most: int = 1_000_000) -> None:
+    def __init__(self, path: str, most: int = 400_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = {byte: letter for letter, byte in byte_letters().items()}
@@ -205,6 +205,7 @@ def write_token_files(
                         number, held, size, doc_ids = number + 1, [], 0, []
         if held:
             yield segment()
+        words.clear()  # the process may go on to other work
 
     rows = docs.select(F.col("doc_id").cast("bigint"), utf8().alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
