@@ -13,18 +13,27 @@ from termweight.llm import mixing, ngram_join, rans, templates, toxicity
 from termweight.session import work_dir
 
 
+def _few_texts_at_a_time(spark: SparkSession) -> None:
+    """Rows hold whole documents, so Python workers get 1,000 of them at a time
+    instead of Spark's 10,000."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below 0.5."""
+    _few_texts_at_a_time(spark)
     return toxicity.without_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near copies."""
+    _few_texts_at_a_time(spark)
     return ngram_join.without_near_copies(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark questions."""
+    _few_texts_at_a_time(spark)
     return templates.decontaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
@@ -35,6 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token files, and the index of documents read back from them."""
+    _few_texts_at_a_time(spark)
     return rans.token_files(docs)
 
 
