@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termweight.llm.text import utf8
-from termweight.session import work_dir
 
 KINDS = ("assign", "access", "hex", "format")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -201,11 +200,10 @@ def find_secrets(docs: DataFrame, labelled: list[tuple[str | None, str]] | None
     """Per document: n_assign, n_access, n_hex, base_sha256 (of the base spans
     as kind:start:end, comma-joined) and spans (base and learned ones, joined
     likewise). ``labelled`` holds (kind, value) credentials, kind None for other
-    tokens; without it, the patterns' own finds are the examples."""
-    spark = docs.sparkSession
-    path = work_dir(spark, "secrets")
-    scan(docs).write.parquet(path)
-    scanned = spark.read.parquet(path)
+    tokens; without it, the patterns' own finds are the examples. Texts are
+    scanned again for learning, so that no credential is written to a file of
+    the shared folder."""
+    scanned = scan(docs)
     formats = CredentialFormats(examples(scanned) if labelled is None else labelled)
 
     def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
