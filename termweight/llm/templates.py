@@ -7,7 +7,8 @@ benchmark. A match counts if most of its slots are consistent, each value of
 the question standing for one and the same value in the text; so a question with
 other numbers or names is found, and a chance resemblance is not. Some conflicts
 are allowed, as one value may play two roles in a question. Runs made mostly of
-slots say too little as templates; they must be met word for word.
+slots and questions of a few words say too little as templates; they must be
+met word for word.
 """
 
 from __future__ import annotations
@@ -87,7 +88,7 @@ def template_windows(read: tuple, width: int, spare: int = 0) -> tuple[np.ndarra
     """Positions and hashes of the runs of ``width`` words of a text that was
     read, and whether each is literal.
 
-    Runs of three words or more, at least half of them plain, are templates; all
+    Runs of ``WINDOW`` words, at least half of them plain, are templates; all
     others are literal, marks between the words included. With ``spare``, runs
     with that many plain words too many are literal as well: whether a capital
     makes a name depends on the words before the run.
@@ -97,8 +98,8 @@ def template_windows(read: tuple, width: int, spare: int = 0) -> tuple[np.ndarra
         return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, bool)
     plain = np.cumsum(np.r_[0, ~slots])
     plain = plain[width:] - plain[:-width]
-    at = np.flatnonzero(plain >= width / 2) if width > 2 else np.empty(0, np.int64)
-    exact = np.flatnonzero(plain - spare < width / 2) if width > 2 else np.arange(len(plain))
+    at = np.flatnonzero(plain >= width / 2) if width >= WINDOW else np.empty(0, np.int64)
+    exact = np.flatnonzero(plain - spare < width / 2) if width >= WINDOW else np.arange(len(plain))
     found = window_hashes(codes, width)[at]
     if len(exact):
         words = literal[exact]
@@ -145,9 +146,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = 0
     least ``coverage`` of an item's words in template windows, most slots
     consistent, or ``RUN`` of its words in a row.
 
-    Items of fewer than ``WINDOW`` words are matched whole, those of one or two
-    words and windows of mostly numbers, names and units word for word. Empty
-    texts match nothing.
+    Items of fewer than ``WINDOW`` words are matched whole and word for word, as
+    are windows of mostly numbers, names and units. Empty texts match nothing.
     """
     items = _windows(benchmark.select(F.col("item_id").cast("bigint").alias("id"), utf8().alias("text")), list(range(1, WINDOW + 1)))
     items = items.checkpoint()
