@@ -19,6 +19,7 @@ from termweight.operators import bursts as B
 from termweight.operators import changes as CH
 from termweight.operators import clusters as CL
 from termweight.operators import counts as C
+from termweight.operators import passages as PA
 from termweight.operators import phrases as PH
 from termweight.operators import profiles as P
 from termweight.operators import ranking as R
@@ -472,6 +473,13 @@ def search_documents(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     return SE.search(postings, n_docs, queries, k)
 
 
+def passage_search(spark: SparkSession, tables_dir: str, k: int = 10, width: int = 30) -> DataFrame:
+    """The ``k`` rows of ``documents`` that hold the words of each ``benchmark``
+    text closest together, with the passage of at most ``width`` tokens."""
+    queries = T.kept_tokens(TB.read_table(spark, tables_dir, "benchmark").select("item_id", "text"), _stopwords(spark, tables_dir))
+    return PA.passage_search(TB.read_table(spark, tables_dir, "documents"), queries, k, width)
+
+
 def document_summaries(spark: SparkSession, tables_dir: str, k: int = 3, min_tokens: int = 5) -> DataFrame:
     """Each document's ``k`` most telling lines."""
     corpus = TB.corpus_scan(_lines(spark, tables_dir), extra_cols=("line_id",))
