@@ -25,7 +25,8 @@ KINDS = ("assign", "access", "hex", "format")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
+_INNER_CAPITAL = re.compile(r"[a-z][A-Z]")
 
 # Classes of characters, with their sizes; any other character is its own class.
 _CLASSES = {"0": "0123456789", "a": "abcdef", "g": "ghijklmnopqrstuvwxyz", "A": "ABCDEF", "G": "GHIJKLMNOPQRSTUVWXYZ"}
@@ -45,12 +46,15 @@ def base_spans(text: str) -> list[tuple[str, int, int, str]]:
 
 
 def candidates(text: str, taken: list[tuple[str, int, int, str]]) -> list[tuple[str, int, int, str]]:
-    """Tokens of 16 or more characters that hold both letters and digits and
-    do not touch the spans in ``taken``."""
+    """Tokens of 6 or more characters that do not touch the spans in ``taken``
+    and are no plain words or numbers: they hold letters and digits, or a capital
+    after a small letter."""
     free = []
     for m in _CANDIDATE.finditer(text):
         token = m[0]
-        if token.isalpha() or not any(map(str.isdigit, token)) or not any(map(str.isalpha, token)):
+        if token.islower() and token.isalpha():
+            continue
+        if not _INNER_CAPITAL.search(token) and not (any(map(str.isdigit, token)) and any(map(str.isalpha, token))):
             continue
         if all(m.end() <= start or end <= m.start() for _, start, end, _ in taken):
             free.append(("format", m.start(), m.end(), token))
