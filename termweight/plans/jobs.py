@@ -26,6 +26,7 @@ from termweight.operators import ranking as R
 from termweight.operators import scoring as S
 from termweight.operators import search as SE
 from termweight.operators import sections as SC
+from termweight.operators import shared as SH
 from termweight.operators import sketches as SK
 from termweight.operators import summaries as SU
 from termweight.operators import tokens as T
@@ -480,6 +481,11 @@ def passage_search(spark: SparkSession, tables_dir: str, k: int = 10, width: int
     return PA.passage_search(TB.read_table(spark, tables_dir, "documents"), queries, k, width)
 
 
+def shared_passages(spark: SparkSession, tables_dir: str, width: int = 50) -> DataFrame:
+    """Passages of at least ``width`` tokens that several rows of ``documents`` have in common."""
+    return SH.shared_passages(TB.read_table(spark, tables_dir, "documents"), width)
+
+
 def document_summaries(spark: SparkSession, tables_dir: str, k: int = 3, min_tokens: int = 5) -> DataFrame:
     """Each document's ``k`` most telling lines."""
     corpus = TB.corpus_scan(_lines(spark, tables_dir), extra_cols=("line_id",))

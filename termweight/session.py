@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,3 +31,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run's
     outputs. The path is fresh, so nothing earlier is ever overwritten."""
     return f"{checkpoint_root(spark).rstrip('/')}/termweight-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new shared folder and read back. That cuts its lineage
+    and tells Spark its real size, so that small tables go to all executors and
+    the rows that meet them stay where they are."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
