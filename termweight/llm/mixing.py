@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termweight.session import work_dir
+from termweight.session import stored
 
 WEIGHTS = (5, 2, 1)
 _BITS, _LEVEL = 60, 12
@@ -70,7 +70,7 @@ def _threshold(rows: DataFrame, gaps: DataFrame) -> DataFrame:
         first = over.groupBy("source_key").agg(F.min_by(F.struct("gap", "bucket", "words", "docs", "sum"), "bucket").alias("b"))
         # At most one row per source and level.
         first = first.select("source_key", "b.*").withColumn("gap", F.col("gap") - (F.col("sum") - F.col("words")))
-        first = first.checkpoint()
+        first = stored(first, "mix-boundary")
         last = F.lit(shift == 0) | (F.col("docs") == 1)
         ended = first.where(last).select("source_key", "gap", (F.col("bucket") * 2**shift).alias("below"))
         done = ended if done is None else done.unionByName(ended)
@@ -90,7 +90,7 @@ def mixing_plan(sized: DataFrame, sources: DataFrame, tiers: int = 3) -> DataFra
     """
     plan = sources.withColumn("passes", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
     plan = plan.withColumn("gap", F.col("target") - F.col("passes") * F.col("source_size"))
-    plan = plan.withColumn("limits", F.array().cast("array<struct<below:bigint,most:double>>")).checkpoint()
+    plan = stored(plan.withColumn("limits", F.array().cast("array<struct<below:bigint,most:double>>")), "mix-plan")
     for _ in range(tiers):
         open_rows = sized.where("size > 0").join(plan.select("source_key", "limits", F.col("gap").alias("most")), "source_key")
         open_rows = open_rows.where(~taken_once() & (F.col("size") <= F.col("most"))).select("source_key", "place", "size")
@@ -100,17 +100,16 @@ def mixing_plan(sized: DataFrame, sources: DataFrame, tiers: int = 3) -> DataFra
         plan = plan.join(total, "source_key", "left").join(found, "source_key", "left")
         step = F.struct(F.coalesce("below", F.lit(2**_BITS)).alias("below"), F.col("gap").alias("most"))
         left = F.coalesce("left", F.col("gap") - F.coalesce("open", F.lit(0)))
-        plan = plan.select(
-            "source_key", "source_size", "target", "passes", left.alias("gap"),
-            F.concat("limits", F.array(step)).alias("limits"),
-        ).checkpoint()
+        limits = F.concat("limits", F.array(step)).alias("limits")
+        plan = stored(plan.select("source_key", "source_size", "target", "passes", left.alias("gap"), limits), "mix-plan")
     # Last, the smallest document that is left, if taking it comes nearer than the gap.
     rest = sized.where("size > 0").join(plan.select("source_key", "limits"), "source_key").where(~taken_once())
     least = rest.groupBy("source_key").agg(F.min(F.struct("size", "place")).alias("least"))
     step = F.struct((F.col("least.place") + 1).alias("below"), F.col("least.size").cast("double").alias("most"))
     nearer = F.col("least.size") < 2 * F.col("gap")
     limits = F.when(nearer, F.concat("limits", F.array(step))).otherwise(F.col("limits"))
-    return plan.join(least, "source_key", "left").select("source_key", "source_size", "target", "passes", limits.alias("limits")).checkpoint()
+    plan = plan.join(least, "source_key", "left").select("source_key", "source_size", "target", "passes", limits.alias("limits"))
+    return stored(plan, "mix-plan")
 
 
 def taken_once() -> Column:
@@ -125,12 +124,9 @@ def _source_key() -> Column:
 def plan_for(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_passes: int = 3) -> tuple[DataFrame, DataFrame]:
     """The sized documents (doc_id, source_key, place, size), kept in the
     session's shared folder, and the mixing plan for them."""
-    spark = docs.sparkSession
-    path = work_dir(spark, "mix")
-    docs.select("doc_id", _source_key().alias("source_key"), place().alias("place"), n_words().alias("size")).write.parquet(path)
-    sized = spark.read.parquet(path)
+    sized = stored(docs.select("doc_id", _source_key().alias("source_key"), place().alias("place"), n_words().alias("size")), "mix")
     sizes = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))
-    return sized, mixing_plan(sized, targets(sizes, weights, max_passes).checkpoint())
+    return sized, mixing_plan(sized, stored(targets(sizes, weights, max_passes), "mix-targets"))
 
 
 def mixture(docs: DataFrame) -> DataFrame:
