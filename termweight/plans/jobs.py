@@ -23,6 +23,7 @@ from termweight.operators import passages as PA
 from termweight.operators import phrases as PH
 from termweight.operators import profiles as P
 from termweight.operators import ranking as R
+from termweight.operators import related as RE
 from termweight.operators import scoring as S
 from termweight.operators import search as SE
 from termweight.operators import sections as SC
@@ -461,6 +462,12 @@ def key_phrases(spark: SparkSession, tables_dir: str, min_count: int = 5, min_st
     return PH.key_phrases(pairs, min_count, min_strength)
 
 
+def related_words(spark: SparkSession, tables_dir: str, k: int = 10, min_count: int = 50) -> DataFrame:
+    """For each common word of the corpus lines, the ``k`` words used most alike."""
+    corpus = _corpus(spark, tables_dir)
+    return RE.related_words(corpus, T.kept_tokens(corpus, _stopwords(spark, tables_dir)), k, min_count)
+
+
 def search_documents(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` best rows of ``documents`` for the text of each ``benchmark`` item."""
     checkpoint_root(spark)
