@@ -19,6 +19,7 @@ from termweight.operators import bursts as B
 from termweight.operators import changes as CH
 from termweight.operators import clusters as CL
 from termweight.operators import counts as C
+from termweight.operators import languages as LA
 from termweight.operators import passages as PA
 from termweight.operators import phrases as PH
 from termweight.operators import profiles as P
@@ -493,6 +494,13 @@ def shared_passages(spark: SparkSession, tables_dir: str, width: int = 50) -> Da
     return SH.shared_passages(TB.read_table(spark, tables_dir, "documents"), width)
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every row of ``documents``, guessed from its text by a
+    model of four fifths of the rows; the others show how well it does."""
+    docs = TB.read_table(spark, tables_dir, "documents")
+    return LA.guess_languages(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0)
+
+
 def document_summaries(spark: SparkSession, tables_dir: str, k: int = 3, min_tokens: int = 5) -> DataFrame:
     """Each document's ``k`` most telling lines."""
     corpus = TB.corpus_scan(_lines(spark, tables_dir), extra_cols=("line_id",))
