@@ -10,7 +10,7 @@ from termweight.plans import jobs
 
 def test_letter_pieces(spark):
     rows = spark.createDataFrame([("Über 7 a",), ("",), (None,)], "text string")
-    assert [r[0] for r in rows.select(LA.letter_pieces(F.col("text"))).collect()] == [[" üb", "übe", "ber", "er ", " a "], [], []]
+    assert [r[0] for r in rows.select(LA.letter_pieces(F.col("text"))).collect()] == [[" üb", "übe", "ber", "er ", "r a", " a "], [], []]
 
 
 def test_odd_rows(spark):
