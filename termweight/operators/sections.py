@@ -53,12 +53,11 @@ def best_cuts(lines: list[list[int]]) -> list[int]:
 def _sections(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = []
-        for doc_id, n_lines, words in zip(batch["doc_id"], batch["n_lines"], batch["words"]):
-            by_line = defaultdict(list)
-            for row in words:
-                by_line[row["line_no"]].append(row["word"])
-            numbers = sorted(by_line)
-            firsts = [numbers[i] for i in best_cuts([by_line[i] for i in numbers])]
+        for doc_id, n_lines, line_nos, words in zip(*(batch[c] for c in ("doc_id", "n_lines", "line_nos", "words"))):
+            order = np.argsort(line_nos, kind="stable")
+            numbers, starts = np.unique(line_nos[order], return_index=True)
+            by_line = [line.tolist() for line in np.split(words[order], starts[1:])]
+            firsts = numbers[best_cuts(by_line)].tolist()
             firsts[0] = 0
             found += [(doc_id, i, a, b - 1) for i, (a, b) in enumerate(zip(firsts, [*firsts[1:], n_lines]), 1)]
         yield pd.DataFrame(found, columns=["doc_id", "section", "first_line", "last_line"])
@@ -75,4 +74,6 @@ def subject_sections(docs: DataFrame, stopwords: DataFrame) -> DataFrame:
     rows = whole.select("doc_id", F.size("lines").alias("n_lines"), F.posexplode("lines").alias("line_no", "text"))
     words = kept_tokens(rows, stopwords).select("doc_id", "n_lines", "line_no", F.xxhash64("word").alias("word"))
     texts = words.groupBy("doc_id", "n_lines").agg(F.collect_list(F.struct("line_no", "word")).alias("words"))
+    # Two arrays of numbers reach Python as such; an array of pairs would become one object a word.
+    texts = texts.select("doc_id", "n_lines", F.col("words.line_no").alias("line_nos"), F.col("words.word").alias("words"))
     return texts.mapInPandas(_sections, "doc_id bigint, section int, first_line int, last_line int")

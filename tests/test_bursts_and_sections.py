@@ -65,6 +65,14 @@ def test_joined_texts_are_cut_at_the_joint(spark):
     assert found == [(1, 1, 0, 5), (1, 2, 6, 8), (5, 1, 0, 1)]
 
 
+def test_words_of_sections_reach_python_as_numbers(spark):
+    docs = spark.createDataFrame([(1, "harbour vessel\nflour yeast")], "doc_id bigint, text string")
+    stop = spark.createDataFrame([], "word string")
+    given = subject_sections(docs, stop)._jdf.queryExecution().analyzed().children().head().schema()
+    types = {f.name(): f.dataType().simpleString() for f in given.fields()}
+    assert types == {"doc_id": "bigint", "n_lines": "int", "line_nos": "array<int>", "words": "array<bigint>"}
+
+
 def test_sections_cover_every_text(spark, small_tables_dir):
     rows = sorted(tuple(r) for r in jobs.subject_sections(spark, small_tables_dir).collect())
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{small_tables_dir}/documents.parquet").collect()}
