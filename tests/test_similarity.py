@@ -7,6 +7,8 @@ import itertools
 import math
 import random
 
+import numpy as np
+
 from termweight.operators import vectors as V
 
 
@@ -49,6 +51,24 @@ def test_jaccard_pairs_match_brute_force(spark):
         assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
+def test_only_like_sets_share_keys():
+    draw = np.random.default_rng(5)
+    rows, keys = V.key_plan(0.8)
+    common = draw.integers(-(2**63), 2**63, 500)
+
+    def shared(own: int) -> list[int]:
+        """Keys that pairs of sets of 500 hashes share, ``own`` of them in one set alone."""
+        found = []
+        for _ in range(60):
+            sets = [np.r_[common[own:], draw.integers(-(2**63), 2**63, own)] for _ in range(2)]
+            a, b = (V.minimum_keys(members, rows, keys) for members in sets)
+            found.append(int((a == b).sum()))
+        return found
+
+    assert min(shared(55)) >= V._SHARED  # 445 of 555 words in common
+    assert max(shared(250)) < V._SHARED  # 250 of 750
+
+
 def test_components_collapse_copies(spark):
     docs = _sets(7)
     rows = [(d, w) for d, ws in docs.items() for w in ws]
