@@ -1,8 +1,9 @@
-"""A changelog sink for update-mode streams.
+"""A changelog sink for streams.
 
 Every micro-batch is written to its own ``batch_id=<n>`` folder, replacing
 that folder if a restarted query runs the same batch again, so writes are
-idempotent. Readers rebuild the current table by keeping each key's row
+idempotent. Readers rebuild the current table from all batches: by adding up
+what each of them added or, for update-mode streams, by keeping each key's row
 from the latest batch that touched it.
 """
 
