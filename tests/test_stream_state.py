@@ -20,3 +20,7 @@ def test_score_snapshot_keeps_line_ids(spark, small_tables_dir):
 
 def test_word_count_keeps_line_ids(spark, small_tables_dir):
     assert _state_of(spark, small_tables_dir, SJ.start_word_count) == {"dedupe"}
+
+
+def test_doc_freq_keeps_line_ids(spark, small_tables_dir):
+    assert _state_of(spark, small_tables_dir, SJ.start_doc_freq) == {"dedupe"}
