@@ -24,3 +24,7 @@ def test_word_count_keeps_line_ids(spark, small_tables_dir):
 
 def test_doc_freq_keeps_line_ids(spark, small_tables_dir):
     assert _state_of(spark, small_tables_dir, SJ.start_doc_freq) == {"dedupe"}
+
+
+def test_new_vocabulary_keeps_nothing(spark, small_tables_dir):
+    assert _state_of(spark, small_tables_dir, SJ.start_new_vocabulary) == set()
