@@ -8,6 +8,8 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
+import pytest
 
 from termweight.operators import vectors as V
 
@@ -113,3 +115,12 @@ def test_cosine_pairs_match_brute_force(spark):
                 want[(a, b)] = c
         assert got.keys() == want.keys(), threshold
         assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_blocks_of_vectors_are_multiplied():
+    draw = np.random.default_rng(9)
+    dense = draw.random((9, 40)) * (draw.random((9, 40)) < 0.4)
+    numbers = draw.integers(-(2**63), 2**63, 40)
+    vectors = pd.DataFrame({"words": [numbers[row > 0] for row in dense], "weights": [row[row > 0] for row in dense]})
+    for width in (7, 2048):
+        assert V.block_products(vectors[:4], vectors[4:], width) == pytest.approx(dense[:4] @ dense[4:].T)
