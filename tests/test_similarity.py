@@ -124,3 +124,16 @@ def test_blocks_of_vectors_are_multiplied():
     vectors = pd.DataFrame({"words": [numbers[row > 0] for row in dense], "weights": [row[row > 0] for row in dense]})
     for width in (7, 2048):
         assert V.block_products(vectors[:4], vectors[4:], width) == pytest.approx(dense[:4] @ dense[4:].T)
+
+
+def test_near_copies_store_less_than_the_corpus(spark, tables_dir):
+    from pathlib import Path
+
+    from termweight.plans import jobs
+    from termweight.session import checkpoint_root
+
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    held = lambda: sum(p.stat().st_size for p in folder.rglob("*") if p.is_file())
+    before = held()
+    jobs.near_duplicate_components(spark, tables_dir).count()
+    assert held() - before < Path(tables_dir, "corpus_lines.parquet").stat().st_size
