@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termweight.operators.joins import broadcast_if_small
+from termweight.session import stored
+
 
 def copy_changes(corpus: DataFrame, components: DataFrame) -> DataFrame:
     """doc_id, component, text, in_doc and in_first for each line text that a
     near copy holds more or less often than the first document of its group.
 
     ``components`` has doc_id and component (the doc_id of the first). Texts are
-    compared exactly; the order of lines does not matter.
+    compared exactly; the order of lines does not matter. Only lines of near
+    copies move.
     """
-    counts = corpus.join(components.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id", "text").agg(F.count(F.lit(1)).alias("n"))
+    components = stored(components.select("doc_id", "component"), "copy-groups")
+    counts = corpus.join(broadcast_if_small(components.select("doc_id")), "doc_id", "left_semi").groupBy("doc_id", "text").agg(F.count(F.lit(1)).alias("n"))
     copies = components.where("doc_id <> component")
     none = F.lit(0).cast("bigint")
     own = counts.join(copies, "doc_id").select("doc_id", "component", "text", F.col("n").alias("in_doc"), none.alias("in_first"))

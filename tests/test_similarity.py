@@ -137,3 +137,14 @@ def test_near_copies_store_less_than_the_corpus(spark, tables_dir):
     before = held()
     jobs.near_duplicate_components(spark, tables_dir).count()
     assert held() - before < Path(tables_dir, "corpus_lines.parquet").stat().st_size
+
+
+def test_only_lines_of_near_copies_move(spark):
+    from termweight.operators.changes import copy_changes
+
+    corpus = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "x"), ("c", "z")], "doc_id string, text string")
+    groups = spark.createDataFrame([("a", "a"), ("b", "a")], "doc_id string, component string")
+    changes = copy_changes(corpus, groups)
+    assert changes.collect() == [("b", "a", "y", 0, 1)]
+    semi = [line for line in changes._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftSemi" in line]
+    assert semi and all("BroadcastHashJoin" in line for line in semi)
