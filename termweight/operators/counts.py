@@ -3,9 +3,10 @@ frequencies and the join of frequencies to postings.
 
 Every count is a hash aggregation with a map-side partial step, so a hot
 word or a huge document is pre-aggregated before the shuffle. Lengths and
-frequencies are attached by equi-joins rather than windows: a window would
-send all postings of one document, or one word, to a single task, while a
-join lets adaptive execution split a skewed key or broadcast a small side.
+frequencies are stored before they are joined, so their number is known: up to
+a million of them go to all tasks and the counts stay where they are. Beyond
+that the join shuffles both sides, where adaptive execution can split a skewed
+key; a window would send a whole document, or word, to a single task.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termweight.operators.joins import broadcast_if_small
+from termweight.session import stored
+
 
 def word_count(tokens: DataFrame) -> DataFrame:
     """One row per (word, doc_id) with its number of kept tokens."""
@@ -25,8 +29,10 @@ def doc_lengths(counts: DataFrame) -> DataFrame:
 
 
 def words_per_doc(counts: DataFrame) -> DataFrame:
-    """The postings: counts with each document's total of kept tokens."""
-    return counts.join(doc_lengths(counts), on="doc_id", how="inner").select(
+    """The postings: counts with each document's total of kept tokens.
+    ``counts`` is read twice, so it should be stored."""
+    lengths = broadcast_if_small(stored(doc_lengths(counts), "doc-lengths"))
+    return counts.join(lengths, on="doc_id", how="inner").select(
         "word", "doc_id", "word_count", "doc_length"
     )
 
@@ -58,6 +64,7 @@ def doc_freq(postings: DataFrame, distinct_docs: bool = False) -> DataFrame:
 
 def join_doc_freq(postings: DataFrame, doc_freqs: DataFrame) -> DataFrame:
     """Attach each word's document frequency to its postings (many to one)."""
-    return postings.join(doc_freqs.select("word", "doc_freq"), on="word", how="inner").select(
+    known = broadcast_if_small(stored(doc_freqs.select("word", "doc_freq"), "word-freqs"))
+    return postings.join(known, on="word", how="inner").select(
         *postings.columns, "doc_freq"
     )

@@ -63,9 +63,9 @@ def score_with_doc_freq(joined: DataFrame, n_docs: int, idf: str = "integer") ->
 def tfidf_join(postings: DataFrame, n_docs: int, doc_freqs: DataFrame | None = None, idf: str = "integer") -> DataFrame:
     """Scores through a join of the postings with the document frequencies.
 
-    The frequencies are aggregated with a map-side partial step and joined on
-    word, so a very common word is split by adaptive skew handling instead of
-    landing in one task. Pass stored ``doc_freqs`` to reuse them.
+    The frequencies are aggregated with a map-side partial step and stored;
+    ``join_doc_freq`` then leaves the postings where they are unless there are
+    very many words. Pass ``doc_freqs`` to reuse them.
     """
     freqs = doc_freqs if doc_freqs is not None else doc_freq(postings)
     return score_with_doc_freq(join_doc_freq(postings, freqs), n_docs, idf)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from termweight.operators.counts import doc_freq, words_per_doc
 from termweight.operators.ranking import top_k_per_group
 from termweight.operators.scoring import tfidf_join
+from termweight.session import stored
 
 
 def clean_topic(topic: Column) -> Column:
@@ -45,7 +46,7 @@ def topic_keywords(counts: DataFrame, labels: DataFrame, k: int = 15) -> DataFra
     """Each topic's ``k`` best words, scoring topics as documents: N is the
     number of topics with a kept token, doc_freq the number of topics using
     the word. Columns: topic, rank, word, score."""
-    pooled = topic_counts(counts, labels).withColumnRenamed("topic", "doc_id")
+    pooled = stored(topic_counts(counts, labels).withColumnRenamed("topic", "doc_id"), "topic-counts")
     postings = words_per_doc(pooled)
     n_topics = pooled.agg(F.count_distinct("doc_id")).first()[0]
     if not n_topics:

@@ -38,7 +38,7 @@ from termweight.operators.corpus import document_sources
 from termweight.plans import resume as RS
 from termweight.plans import upsert as UP
 from termweight.plans.pipelines import tfidf_pipeline, wordcount_pipeline
-from termweight.session import checkpoint_root, work_dir
+from termweight.session import stored, work_dir
 from termweight.sources import stages as ST
 from termweight.sources import tables as TB
 
@@ -70,16 +70,15 @@ def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.word_count(_kept(spark, tables_dir))
 
 
-def _postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.words_per_doc(_counts(spark, tables_dir))
+def _saved_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The counts, computed once and stored in the shared folder, for jobs that
+    read them more than once: later steps scan the stored rows instead of
+    tokenizing the corpus again."""
+    return stored(_counts(spark, tables_dir), "counts")
 
 
-def _saved_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The postings, computed once and checkpointed to the shared folder, for
-    jobs that read them more than once: later steps scan the checkpoint
-    instead of tokenizing the corpus again."""
-    checkpoint_root(spark)
-    return _postings(spark, tables_dir).checkpoint(eager=True)
+def _postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.words_per_doc(_saved_counts(spark, tables_dir))
 
 
 def _n_docs(spark: SparkSession, tables_dir: str) -> int:
@@ -87,7 +86,7 @@ def _n_docs(spark: SparkSession, tables_dir: str) -> int:
 
 
 def _scores(spark: SparkSession, tables_dir: str, idf: str = "integer", postings: DataFrame | None = None) -> DataFrame:
-    source = postings if postings is not None else _saved_postings(spark, tables_dir)
+    source = postings if postings is not None else _postings(spark, tables_dir)
     return S.tfidf_join(source, _n_docs(spark, tables_dir), idf=idf)
 
 
@@ -166,7 +165,7 @@ def doc_freq(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_doc_freq(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings with their word's document frequency."""
-    postings = _saved_postings(spark, tables_dir)
+    postings = _postings(spark, tables_dir)
     return C.join_doc_freq(postings, C.doc_freq(postings))
 
 
@@ -192,7 +191,7 @@ def score_supplied_n(spark: SparkSession, tables_dir: str, n_docs: int | None =
     lines (the listing is not read)."""
     n = S.check_n_docs(n_docs if n_docs is not None else corpus_line_documents(spark, tables_dir))
     out = work_dir(spark, "supplied")
-    postings = _saved_postings(spark, tables_dir)
+    postings = _postings(spark, tables_dir)
     freqs_path = ST.write_stage(C.doc_freq(postings), os.path.join(out, "doc_freqs"))
     freqs = ST.read_stage(spark, freqs_path, "doc_freqs")
     largest = freqs.agg(F.max("doc_freq")).first()[0] or 0
@@ -329,7 +328,7 @@ def stage_read_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vocabulary_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row summary of the scored corpus."""
-    postings = _saved_postings(spark, tables_dir)
+    postings = _postings(spark, tables_dir)
     n = _n_docs(spark, tables_dir)
     freqs = C.doc_freq(postings)
     scores = S.tfidf_join(postings, n, freqs)
@@ -338,7 +337,7 @@ def vocabulary_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per counted document: lines, raw and kept tokens, words, best score."""
-    postings = _saved_postings(spark, tables_dir)
+    postings = _postings(spark, tables_dir)
     return P.document_profiles(
         A.readable_documents(_files(spark, tables_dir)),
         _corpus(spark, tables_dir),
@@ -441,7 +440,7 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str, threshold: f
 def topic_keywords(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
     """Each labelled topic's best words."""
     labels = TP.document_labels(TB.read_table(spark, tables_dir, "doc_topics"))
-    return TP.topic_keywords(_counts_of(_saved_postings(spark, tables_dir)), labels, k)
+    return TP.topic_keywords(_saved_counts(spark, tables_dir), labels, k)
 
 
 TRAIN_BEFORE = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
@@ -450,7 +449,7 @@ TRAIN_BEFORE = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 def topic_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic of every document with a kept token, learned from the labels
     given before June 2026."""
-    counts = _counts_of(_saved_postings(spark, tables_dir))
+    counts = _saved_counts(spark, tables_dir)
     return TP.topic_classifier(counts, TB.read_table(spark, tables_dir, "doc_topics"), TRAIN_BEFORE)
 
 
@@ -471,14 +470,13 @@ def related_words(spark: SparkSession, tables_dir: str, k: int = 10, min_count:
 
 def search_documents(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` best rows of ``documents`` for the text of each ``benchmark`` item."""
-    checkpoint_root(spark)
     stopwords = _stopwords(spark, tables_dir)
     docs = TB.read_table(spark, tables_dir, "documents").select("doc_id", "text")
     n_docs = docs.count()
     queries = T.kept_tokens(TB.read_table(spark, tables_dir, "benchmark").select("item_id", "text"), stopwords)
     if not n_docs:
         return queries.select("item_id", F.lit(0).alias("rank"), F.lit(0).cast("bigint").alias("doc_id"), F.lit(0.0).alias("relevance")).limit(0)
-    postings = C.words_per_doc(C.word_count(T.kept_tokens(docs, stopwords)).checkpoint())
+    postings = C.words_per_doc(stored(C.word_count(T.kept_tokens(docs, stopwords)), "counts"))
     return SE.search(postings, n_docs, queries, k)
 
 
@@ -543,14 +541,12 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_doc_freq(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count-min estimates of document frequencies."""
-    checkpoint_root(spark)
-    return SK.approx_doc_freq(_counts(spark, tables_dir).checkpoint(eager=True))
+    return SK.approx_doc_freq(_saved_counts(spark, tables_dir))
 
 
 def approx_heavy_terms(spark: SparkSession, tables_dir: str, share: float = 0.005) -> DataFrame:
     """Words making up at least ``share`` of all kept tokens."""
-    checkpoint_root(spark)
-    return SK.approx_heavy_terms(_counts(spark, tables_dir).checkpoint(eager=True), share)
+    return SK.approx_heavy_terms(_saved_counts(spark, tables_dir), share)
 
 
 def approx_doc_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
