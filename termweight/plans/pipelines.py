@@ -1,7 +1,7 @@
 """The scoring pipeline and the two-input word count.
 
 The pipeline writes every stage as a headerless TSV folder and reads the
-next stage from the folder it just wrote. That cuts the lineage at each
+next stage from the folder it just wrote; all but the report are compressed. That cuts the lineage at each
 stage, so a lost executor never forces the corpus to be tokenized again,
 and each saved stage can restart a stopped run.
 """
@@ -70,14 +70,14 @@ def tfidf_pipeline(
             raise ValueError("a file listing is needed to count the corpus size")
         n = count_documents(files)
 
-    counts_path = write_stage(word_count(kept_tokens(corpus, stopwords, min_length)), os.path.join(out_dir, "counts"))
+    counts_path = write_stage(word_count(kept_tokens(corpus, stopwords, min_length)), os.path.join(out_dir, "counts"), compression="gzip")
     counts = read_stage(spark, counts_path, "counts")
-    postings_path = write_stage(words_per_doc(counts), os.path.join(out_dir, "postings"))
+    postings_path = write_stage(words_per_doc(counts), os.path.join(out_dir, "postings"), compression="gzip")
     postings = read_stage(spark, postings_path, "postings")
 
     doc_freqs_path = None
     if supplied:
-        doc_freqs_path = write_stage(doc_freq(postings), os.path.join(out_dir, "doc_freqs"))
+        doc_freqs_path = write_stage(doc_freq(postings), os.path.join(out_dir, "doc_freqs"), compression="gzip")
         freqs = read_stage(spark, doc_freqs_path, "doc_freqs")
         largest = freqs.agg(F.max("doc_freq")).first()[0] or 0
         if n < largest:
@@ -90,7 +90,7 @@ def tfidf_pipeline(
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
 
-    scores_path = write_stage(scores, os.path.join(out_dir, "scores"))
+    scores_path = write_stage(scores, os.path.join(out_dir, "scores"), compression="gzip")
     scores = read_stage(spark, scores_path, "scores")
     report = score_report(cap_per_score(scores, cap))
     report_path = write_stage(report, os.path.join(out_dir, "report"), ["score_text", "word", "doc_id"])

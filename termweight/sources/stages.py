@@ -84,11 +84,13 @@ def stage_lines(df: DataFrame, columns: Sequence[str]) -> Column:
     return line if expr is None else expr
 
 
-def write_stage(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> str:
+def write_stage(df: DataFrame, path: str, columns: Sequence[str] | None = None, compression: str = "none") -> str:
     """Write ``df`` as headerless TSV text under ``path``, replacing earlier
-    contents. Row order is kept, so a sorted DataFrame gives sorted files."""
+    contents. Row order is kept, so a sorted DataFrame gives sorted files.
+    With ``compression="gzip"`` the files take about a quarter of the space;
+    readers unpack them by their extension."""
     cols = list(columns or df.columns)
-    df.select(stage_lines(df, cols).alias("value")).write.mode("overwrite").text(path)
+    df.select(stage_lines(df, cols).alias("value")).write.mode("overwrite").text(path, compression=compression)
     return path
 
 
