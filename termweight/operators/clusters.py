@@ -7,6 +7,10 @@ vocabulary nor the documents have to fit into one machine.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -17,15 +21,26 @@ from termweight.session import checkpoint_root
 _WIDTH = 1024  # of the hashed vectors
 
 
+def _dense(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """doc_id and features, the whole vector, from its filled places (slot, x)."""
+    for batch in batches:
+        for i in range(0, len(batch), rows):
+            piece = batch.iloc[i : i + rows]
+            vectors = np.zeros((len(piece), _WIDTH + 1))
+            # The last place keeps vectors off zero, which has no direction.
+            vectors[:, _WIDTH] = 1e-6
+            vectors[np.repeat(np.arange(len(piece)), piece["slot"].map(len)), np.concatenate(piece["slot"].to_list())] = np.concatenate(piece["x"].to_list())
+            yield pd.DataFrame({"doc_id": piece["doc_id"], "features": list(vectors)})
+
+
 def _first_groups(weights: DataFrame, k: int, seed: int) -> DataFrame:
     """doc_id and cluster by k-means over hashed vectors."""
     slot = F.pmod(F.xxhash64("word"), F.lit(_WIDTH)).cast("int")
     sign = F.when(F.pmod(F.xxhash64(F.lit("sign"), "word"), F.lit(2)) == 0, 1.0).otherwise(-1.0)
     sums = weights.groupBy("doc_id", slot.alias("slot")).agg(F.sum(F.col("weight") * sign).alias("x"))
-    entries = sums.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("slot", "x"))).alias("x"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(_WIDTH - 1)), lambda i: F.coalesce(F.try_element_at("x", i), F.lit(0.0)))
-    # The last place keeps vectors off zero, which has no direction.
-    vectors = entries.select("doc_id", array_to_vector(F.concat(dense, F.array(F.lit(1e-6)))).alias("features")).checkpoint()
+    entries = sums.groupBy("doc_id").agg(F.collect_list(F.struct("slot", "x")).alias("e")).select("doc_id", "e.slot", "e.x")
+    filled = entries.mapInPandas(_dense, f"doc_id {weights.schema['doc_id'].dataType.simpleString()}, features array<double>")
+    vectors = filled.select("doc_id", array_to_vector("features").alias("features")).checkpoint()
     model = KMeans(k=k, distanceMeasure="cosine", maxIter=50, seed=seed, predictionCol="cluster").fit(vectors)
     return model.transform(vectors).select("doc_id", "cluster")
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 import pytest
 
-from termweight.operators.clusters import document_clusters
+from termweight.operators.clusters import _dense, document_clusters
 from termweight.operators.summaries import document_summaries
 
 
@@ -39,6 +40,16 @@ def test_clusters_follow_the_subjects(spark):
     assert [r["cosine"] for r in rows] == [pytest.approx(want)] * 12
 
 
+def test_filled_places_become_whole_vectors():
+    batch = pd.DataFrame({"doc_id": ["a", "b", "c"], "slot": [[3, 0], [1023], [2]], "x": [[1.5, -2.0], [4.0], [0.0]]})
+    pieces = list(_dense(iter([batch, batch.iloc[:0]]), rows=2))
+    assert [list(p["doc_id"]) for p in pieces] == [["a", "b"], ["c"]]
+    vectors = [v for p in pieces for v in p["features"]]
+    assert [len(v) for v in vectors] == [1025] * 3
+    filled = [{i: x for i, x in enumerate(v) if x} for v in vectors]
+    assert filled == [{0: -2.0, 3: 1.5, 1024: 1e-6}, {1023: 4.0, 1024: 1e-6}, {1024: 1e-6}]
+
+
 def test_every_cluster_is_used_if_vectors_suffice(spark):
     docs = {f"d{i}": {f"w{i % 4}": 1.0} for i in range(12)}
     rows = document_clusters(_vectors(spark, docs), k=4).collect()
