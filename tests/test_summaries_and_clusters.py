@@ -25,6 +25,15 @@ def test_lines_rank_by_mean_score_of_kept_tokens(spark):
     assert short == [("a", 1, 3), ("b", 1, 5)]
 
 
+def test_texts_of_summaries_stay_in_place(spark):
+    corpus = spark.createDataFrame([(1, "a", "harbour crane"), (2, None, "harbour crane")], "line_id bigint, doc_id string, text string")
+    stop = spark.createDataFrame([("with",)], "word string")
+    scores = spark.createDataFrame([("harbour", "a", 0.4), ("crane", "a", 0.1), ("crane", None, 0.2)], "word string, doc_id string, score double")
+    found = document_summaries(corpus, stop, scores, min_tokens=2)
+    assert [tuple(r) for r in found.collect()] == [("a", 1, 1, "harbour crane", 0.25)]
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def _vectors(spark, docs):
     rows = [(doc, word, x / math.sqrt(sum(y * y for y in words.values()))) for doc, words in docs.items() for word, x in words.items()]
     return spark.createDataFrame(rows, "doc_id string, word string, weight double")
