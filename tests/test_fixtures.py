@@ -12,6 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from termweight.functions import numbers
 from termweight.functions.numbers import nine_decimal_text, score_text
 from termweight.operators import counts as C
 from termweight.operators import ranking as R
@@ -177,6 +178,16 @@ def _write(folder, name, data: bytes):
         f.write(data)
 
 
+def test_numbers_far_from_ties_are_rounded_by_arithmetic(spark):
+    made = spark.range(20_000).select((F.rand(3) * F.pow(F.lit(10.0), F.col("id") % 12 - 9)).alias("x"))
+    ties = spark.range(2_000).select(((F.col("id") * 7919 + 0.5) / 1e9).alias("x"))
+    x = F.col("x")
+    by_format = F.call_function("format_number", x, F.lit(numbers.NINE_DECIMALS)).cast("double")
+    both = made.union(ties).select(numbers._far_from_tie(x).alias("far"), (numbers.round9(x) == by_format).alias("same"))
+    assert both.where("not same").count() == 0
+    assert both.where("far").count() > 19_000 and both.where("not far").count() >= 2_000
+
+
 def test_folder_inputs(spark):
     root = tempfile.mkdtemp(prefix="folders-")
     a, b = os.path.join(root, "a"), os.path.join(root, "b")
