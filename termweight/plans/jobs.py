@@ -174,7 +174,7 @@ def join_doc_freq(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_counted_n(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores with N counted from the listing, written with nine decimals."""
-    path = ST.write_stage(_scores(spark, tables_dir), work_dir(spark, "scores"))
+    path = ST.write_stage(_scores(spark, tables_dir), work_dir(spark, "scores"), compression="gzip")
     return ST.read_stage(spark, path, "scores")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from termweight.operators.counts import words_per_doc
 from termweight.operators.scoring import tfidf_join
+from termweight.plans.jobs import score_counted_n
 
 
 def test_postings_are_scored_in_place(spark):
@@ -12,3 +13,8 @@ def test_postings_are_scored_in_place(spark):
     assert sorted(tuple(r) for r in scores.collect()) == [("other", "a", 0.650514998), ("word", "a", 0.5), ("word", "b", 1.0)]
     plan = scores._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_scores_are_written_compressed(spark, tables_dir):
+    files = score_counted_n(spark, tables_dir).inputFiles()
+    assert files and all(name.endswith(".txt.gz") for name in files)
