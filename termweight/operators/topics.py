@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweight.operators.counts import doc_freq, words_per_doc
+from termweight.operators.joins import broadcast_if_small
 from termweight.operators.ranking import top_k_per_group
 from termweight.operators.scoring import tfidf_join
 from termweight.session import stored
@@ -66,7 +67,7 @@ def train_topic_model(counts: DataFrame, labels: DataFrame, smoothing: float = 1
     L_d·log(a) of a document is the same for every topic and is left out. Both tables have one row per
     training (word, topic) or per topic.
     """
-    per_word = topic_counts(counts, labels)
+    per_word = stored(topic_counts(counts, labels), "topic-words")
     vocab = per_word.select("word").distinct().count()
     docs = counts.select("doc_id").distinct().join(labels, on="doc_id")
     priors = docs.groupBy("topic").agg(F.count(F.lit(1)).alias("n_docs"))
@@ -86,27 +87,29 @@ def predict_topics(counts: DataFrame, word_gains: DataFrame, topic_bias: DataFra
     """The most likely topic of every document in ``counts``.
 
     score(d, t) = bias_t - L_d·norm_t + sum over d's words w of c(d, w)·gain(w, t),
-    with L_d the tokens of d that training has seen. Gains are never negative,
-    so the best topic is one that shares words with d, or the best of all
-    topics without any gain. Ties go to the smaller topic name.
+    with L_d the tokens of d that training has seen. Each word brings its gains
+    for all topics along, so one pass over the counts adds them up. Ties go to
+    the smaller topic name.
     Columns: doc_id, topic.
     """
     # One row per topic; the topic count is small and bounded by the labels.
     topics = topic_bias.collect()
     if not topics:
         raise ValueError("no training labels")
-    known = counts.join(word_gains.select("word").distinct(), on="word", how="left_semi")
-    lengths = known.groupBy("doc_id").agg(F.sum("word_count").alias("_length"))
-    docs = counts.select("doc_id").distinct().join(lengths, on="doc_id", how="left")
-    length = F.coalesce(F.col("_length"), F.lit(0))
+    gain = lambda topic: F.coalesce(F.sum(F.when(F.col("topic") == topic, F.col("gain"))), F.lit(0.0))
+    gains = word_gains.groupBy("word").agg(*[gain(r["topic"]).alias(f"_gain{i}") for i, r in enumerate(topics)])
+    known = counts.join(broadcast_if_small(stored(gains, "word-gains")), on="word", how="left")
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0))
+    docs = known.groupBy("doc_id").agg(
+        total(F.when(F.col("_gain0").isNotNull(), F.col("word_count"))).alias("_length"),
+        *[total(F.col("word_count") * F.col(f"_gain{i}")).alias(f"_sum{i}") for i in range(len(topics))],
+    )
     # Struct order: least negative score first, then the smaller name.
-    plain = F.array(*[F.struct((length * r["norm"] - r["bias"]).alias("s"), F.lit(r["topic"]).alias("topic")) for r in topics])
-    gains = known.join(word_gains, on="word").groupBy("doc_id", "topic").agg(F.sum(F.col("word_count") * F.col("gain")).alias("_gain"))
-    gained = F.min(F.struct((F.element_at(F.col("_plain"), F.col("topic")) - F.col("_gain")).alias("s"), "topic")).alias("_best")
-    scored = docs.select("doc_id", plain.alias("_all"), F.map_from_entries(F.transform(plain, lambda p: F.struct(p["topic"], p["s"]))).alias("_plain"))
-    shared = gains.join(scored.select("doc_id", "_plain"), on="doc_id").groupBy("doc_id").agg(gained)
-    best = scored.join(shared, on="doc_id", how="left").select("doc_id", F.least(F.array_min("_all"), F.col("_best")).alias("_b"))
-    return best.select("doc_id", F.col("_b.topic").alias("topic"))
+    scored = [
+        F.struct((F.col("_length") * r["norm"] - r["bias"] - F.col(f"_sum{i}")).alias("s"), F.lit(r["topic"]).alias("topic"))
+        for i, r in enumerate(topics)
+    ]
+    return docs.select("doc_id", F.array_min(F.array(*scored))["topic"].alias("topic"))
 
 
 def topic_classifier(counts: DataFrame, doc_topics: DataFrame, train_before: dt.datetime) -> DataFrame:
